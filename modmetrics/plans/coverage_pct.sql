@@ -1,0 +1,5 @@
+-- Share of each filter token's confirmed detections on {d} that something else also caught.
+SELECT site_code, filter_id, filter_version, filter_body, filter_default_decision, year, month, day,
+       CASE WHEN filter_detection = 0 THEN NULL
+            ELSE 100.0 * (filter_detection - filter_detection_only) / filter_detection END AS coverage_pct
+FROM {sql:redundancy_score}

@@ -16,6 +16,7 @@ Stages of the daily fact load for run date ``D``:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from modmetrics.functions import (
 )
 from modmetrics.operators import asof_join_backward, explode_tokens
 from modmetrics.schemas import HIT_FACTS
-from modmetrics.sources.scan import scan_trailing_days
+from modmetrics.sources.scan import load_date, on_load_days, scan_trailing_days
 
 TRIGGER_COLUMNS = ["ad_id", "site_code", "filter_decision", "filters", "trigger_utc", "trigger_local"]
 REVIEW_COLUMNS = ["ad_id", "site_code", "moderator_decision", "review_utc", "review_local"]
@@ -54,9 +55,31 @@ def triggers_of(decisions: DataFrame, strict: bool = True) -> DataFrame:
         "year",
         "month",
         "day",
+        *_carried(decisions),
     )
 
 
+def _carried(df: DataFrame) -> list[str]:
+    return ["run_date"] if "run_date" in df.columns else []
+
+
+def run_dates_of(rows: DataFrame, run_dates: Sequence[dt.date | str]) -> DataFrame:
+    """Tag rows with every run date ``R`` whose look-back (load days ``R-1`` and ``R``) holds them.
+
+    Rows outside every look-back are pruned at the scan.  With several run
+    dates a row loaded on ``L`` serves ``L`` and ``L+1``, so one job computes
+    each date exactly as a separate daily run would.
+    """
+    dates = sorted({as_date(d) for d in run_dates})
+    loads = sorted({d - dt.timedelta(days=k) for d in dates for k in (0, 1)})
+    rows = rows.where(on_load_days(loads))
+    if len(dates) == 1:
+        return rows.withColumn("run_date", F.lit(dates[0]))
+    ld = load_date()
+    serves = F.filter(F.array(ld, F.date_add(ld, 1)), lambda r: r.isin(*dates))
+    return rows.withColumn("run_date", F.explode(serves))
+
+
 def filter_triggers(decisions: DataFrame, run_date: dt.date | str, strict: bool = True) -> DataFrame:
     """Filter triggers loaded on ``D-1`` and ``D``, repeats kept.
 
@@ -79,6 +102,7 @@ def reviews_of(dequeued: DataFrame) -> DataFrame:
         "year",
         "month",
         "day",
+        *_carried(dequeued),
     )
 
 
@@ -87,11 +111,14 @@ def moderator_reviews(dequeued: DataFrame, run_date: dt.date | str) -> DataFrame
     return reviews_of(scan_trailing_days(dequeued, run_date, 1))
 
 
-def auto_rejects(triggers: DataFrame, run_date: dt.date | str) -> DataFrame:
-    """Reject triggers whose site-local date is ``D`` (unknown sites and NULL times drop out)."""
-    d = as_date(run_date)
+def auto_rejects(triggers: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
+    """Reject triggers whose site-local date is the run date (unknown sites and NULL times drop out).
+
+    Without ``run_date`` the triggers must carry a ``run_date`` column.
+    """
+    day = F.lit(as_date(run_date)) if run_date is not None else F.col("run_date")
     return triggers.where(
-        (F.col("filter_decision") == "reject") & (local_date("trigger_local") == F.lit(d))
+        (F.col("filter_decision") == "reject") & (local_date("trigger_local") == day)
     ).select(
         "ad_id",
         "site_code",
@@ -101,34 +128,37 @@ def auto_rejects(triggers: DataFrame, run_date: dt.date | str) -> DataFrame:
     )
 
 
-def paired_reviews(triggers: DataFrame, reviews: DataFrame, run_date: dt.date | str) -> DataFrame:
-    """Each distinct review on local day ``D`` with the latest strictly earlier trigger.
+def paired_reviews(triggers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each distinct review on its run's local day with the latest strictly earlier trigger.
 
-    Reviews at the same instant of one ad collapse to the smallest decision;
-    triggers at the same second rank by decision, then by ``matches`` text.
+    Both inputs carry ``run_date``; a review only pairs with triggers of the
+    same run.  Reviews at the same instant of one ad collapse to the smallest
+    decision; triggers at the same second rank by decision, then ``matches``.
     """
-    d = as_date(run_date)
+    key = ["ad_id", "site_code", "run_date"]
     day_reviews = (
-        reviews.where(F.col("site_code").isin(*KNOWN_SITES) & (local_date("review_local") == F.lit(d)))
-        .groupBy("ad_id", "site_code", "review_utc")
+        reviews.where(
+            F.col("site_code").isin(*KNOWN_SITES) & (local_date("review_local") == F.col("run_date"))
+        )
+        .groupBy(*key, "review_utc")
         .agg(F.min("moderator_decision").alias("moderator_decision"))
     )
     candidates = triggers.where(
         F.col("filter_decision").isin(*MODERATED_DECISIONS) & F.col("site_code").isin(*KNOWN_SITES)
-    ).select("ad_id", "site_code", "trigger_utc", "filter_decision", "matches", "filters", "trigger_local")
+    ).select(*key, "trigger_utc", "filter_decision", "matches", "filters", "trigger_local")
     return asof_join_backward(
         day_reviews,
         candidates,
-        on=["ad_id", "site_code"],
+        on=key,
         left_time="review_utc",
         right_time="trigger_utc",
         right_order=["filter_decision", "matches"],
     ).withColumn("review_local", site_local_time("review_utc", "site_code"))
 
 
-def hit_facts_from(triggers: DataFrame, reviews: DataFrame, run_date: dt.date | str) -> DataFrame:
-    """Hit facts of local day ``D`` from normalised triggers and reviews."""
-    reviewed = paired_reviews(triggers, reviews, run_date).select(
+def hit_facts_from(triggers: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Hit facts from normalised triggers and reviews tagged with ``run_date``."""
+    reviewed = paired_reviews(triggers, reviews).select(
         "ad_id",
         "site_code",
         "filters",
@@ -142,7 +172,7 @@ def hit_facts_from(triggers: DataFrame, reviews: DataFrame, run_date: dt.date |
         month_text("review_local").alias("month"),
         day_text("review_local").alias("day"),
     )
-    rejected = auto_rejects(triggers, run_date).select(
+    rejected = auto_rejects(triggers).select(
         "ad_id",
         "site_code",
         "filters",
@@ -162,10 +192,22 @@ def hit_facts_from(triggers: DataFrame, reviews: DataFrame, run_date: dt.date |
     return facts.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in HIT_FACTS.fields])
 
 
+def hit_facts_for_dates(
+    decisions: DataFrame, dequeued: DataFrame, run_dates: Sequence[dt.date | str], strict: bool = True
+) -> DataFrame:
+    """The union of the hit facts of several run dates, computed in one job.
+
+    Each run date sees only its own load days (``R-1`` and ``R``), so the
+    result equals running :func:`hit_facts` for every date separately; the
+    rows of date ``R`` are exactly those with partition ``R``.
+    """
+    triggers = triggers_of(run_dates_of(decisions, run_dates), strict)
+    reviews = reviews_of(run_dates_of(dequeued, run_dates))
+    return hit_facts_from(triggers, reviews)
+
+
 def hit_facts(
     decisions: DataFrame, dequeued: DataFrame, run_date: dt.date | str, strict: bool = True
 ) -> DataFrame:
     """The hit facts of run date ``D`` (see the module docstring)."""
-    return hit_facts_from(
-        filter_triggers(decisions, run_date, strict), moderator_reviews(dequeued, run_date), run_date
-    )
+    return hit_facts_for_dates(decisions, dequeued, [run_date], strict)

@@ -1,0 +1,4 @@
+-- Percentage of each filter token's hits on {d} that fell on ads moderation rejected.
+SELECT site_code, filter_id, filter_version, filter_body, filter_default_decision, year, month, day,
+       100.0 - 100.0 * avg_filter_false_positive AS precision_pct
+FROM {sql:redundancy_score}
