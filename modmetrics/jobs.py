@@ -15,10 +15,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from modmetrics import config
-from modmetrics.plans import dashboard, facts, refresh, scores
+from modmetrics.plans import activity, audits, catalog, dashboard, facts, model, overlap, refresh, reviews, scores
 from modmetrics.sources.scan import EventLogs
 from modmetrics.sources.scan import scan_day as _scan_day
 from modmetrics.sources.scan import scan_trailing_days as _scan_trailing_days
@@ -247,3 +248,242 @@ def replace_day(spark: SparkSession, root: str, run_date: dt.date | str | None =
     return table.read()
 
 
+
+
+# -- data-quality audits -------------------------------------------------------
+def input_validation(
+    spark: SparkSession, root: str, run_date: dt.date | str | None = None, out_root: str | None = None
+) -> DataFrame:
+    """Check load day D of the three logs; store clean and quarantined rows; count rows per reason."""
+    d = config.run_date(spark, run_date)
+    decisions, dequeued, verdicts = _inputs(spark, root)
+    tagged = audits.validation_reasons(decisions, dequeued, verdicts, d)
+    out = _out(spark, out_root, "validation")
+    for name, rows in tagged.items():
+        cols = [c for c in rows.columns if c not in ("reason", "_n", "_copies")]
+        clean = rows.where(F.col("reason") == "valid").select(*cols)
+        bad = audits.expand_copies(rows.where(~F.col("reason").isin("valid", "duplicate")))
+        clean.write.mode("overwrite").partitionBy("year", "month", "day").parquet(f"{out}/clean/{name}")
+        bad.write.mode("overwrite").partitionBy("year", "month", "day").parquet(f"{out}/quarantine/{name}")
+    return audits.input_validation_counts(tagged)
+
+
+def token_decode_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct filter tokens with their id, field count and occurrences."""
+    return audits.token_decode_audit(_logs(spark, root).read_decisions(spark))
+
+
+def received_text_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Formats of the received time text per load day."""
+    return audits.received_text_audit(_logs(spark, root).read_decisions(spark))
+
+
+def site_code_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Raw site codes per log and what normalising them would recover."""
+    return audits.site_code_audit(*_inputs(spark, root))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per log, load day and days of lag behind their event."""
+    decisions, dequeued, _ = _inputs(spark, root)
+    return audits.late_arrival_profile(decisions, dequeued)
+
+
+def duplicate_event_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated rows per log and load day."""
+    return audits.duplicate_event_profile(*_inputs(spark, root))
+
+
+def nested_path_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Where nested filter matches sit inside other producers' verdicts, per load day."""
+    return audits.nested_path_usage(_logs(spark, root).read_verdicts(spark))
+
+
+def verdict_rule_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Rule engines firing with the filters, per load day."""
+    return audits.verdict_rule_mix(_logs(spark, root).read_verdicts(spark))
+
+
+# -- activity --------------------------------------------------------------------
+def site_daily_summary(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """One line per site for local day D."""
+    decisions, dequeued, _ = _inputs(spark, root)
+    return activity.site_daily_summary(decisions, dequeued, config.run_date(spark, run_date))
+
+
+def heavy_hitter_ads(spark: SparkSession, root: str) -> DataFrame:
+    """The five ads triggering the filters most per site and load day."""
+    return activity.heavy_hitter_ads(_logs(spark, root).read_decisions(spark))
+
+
+def top_filters_per_site(spark: SparkSession, root: str) -> DataFrame:
+    """The ten filters with most hits per site and load day."""
+    return activity.top_filters_per_site(_logs(spark, root).read_decisions(spark))
+
+
+def hourly_trigger_volume_local(spark: SparkSession, root: str) -> DataFrame:
+    """Filter triggers per site, local date and local hour."""
+    return activity.hourly_trigger_volume_local(_logs(spark, root).read_decisions(spark))
+
+
+def daily_trigger_trend_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Daily hits per site and filter with a trailing seven-day mean."""
+    return activity.daily_trigger_trend_7d(_logs(spark, root).read_decisions(spark))
+
+
+def trigger_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Site-days whose trigger volume departs sharply from the previous two weeks."""
+    return activity.trigger_volume_anomalies(_logs(spark, root).read_decisions(spark))
+
+
+def cross_site_filters(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Filters active on several sites on load day D."""
+    return activity.cross_site_filters(_logs(spark, root).read_decisions(spark), config.run_date(spark, run_date))
+
+
+def dormant_filters(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Filters that fired in the previous week but not on day D."""
+    return activity.dormant_filters(_logs(spark, root).read_decisions(spark), config.run_date(spark, run_date))
+
+
+# -- reviews -------------------------------------------------------------------------
+def _facts(spark: SparkSession, root: str, dates) -> DataFrame:
+    decisions, dequeued, _ = _inputs(spark, root)
+    return facts.hit_facts_for_dates(decisions, dequeued, dates)
+
+
+def orphan_reviews(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Reviews on local day D with no earlier trigger in the look-back, per site."""
+    decisions, dequeued, _ = _inputs(spark, root)
+    return reviews.orphan_reviews(decisions, dequeued, config.run_date(spark, run_date))
+
+
+def review_latency_by_site(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Exact latency percentiles per site on local day D."""
+    return reviews.review_latency_by_site(_facts(spark, root, [config.run_date(spark, run_date)]))
+
+
+def review_sla_breaches(
+    spark: SparkSession, root: str, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
+    """Share of reviews slower than an hour, per site, local day and hour, over a range."""
+    s, e = config.date_range(spark, start, end)
+    return reviews.review_sla_breaches(_facts(spark, root, config.days_between(s, e)))
+
+
+def approx_review_latency_quantiles(
+    spark: SparkSession, root: str, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
+    """Approximate latency percentiles per site and local day over a range."""
+    s, e = config.date_range(spark, start, end)
+    return reviews.approx_review_latency_quantiles(_facts(spark, root, config.days_between(s, e)))
+
+
+def unreviewed_triggers(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Premoderate triggers on local day D that nobody reviewed within 24 hours."""
+    decisions, dequeued, _ = _inputs(spark, root)
+    return reviews.unreviewed_triggers(decisions, dequeued, config.run_date(spark, run_date))
+
+
+def review_queue_backlog_hourly(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Ads waiting for review at the end of each UTC hour of day D, per site."""
+    decisions, dequeued, _ = _inputs(spark, root)
+    return reviews.review_queue_backlog_hourly(decisions, dequeued, config.run_date(spark, run_date))
+
+
+def ad_moderation_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Activity sessions of every ad over the whole logs."""
+    decisions, dequeued, _ = _inputs(spark, root)
+    return reviews.ad_moderation_sessions(decisions, dequeued)
+
+
+def repeat_offender_ads(spark: SparkSession, root: str) -> DataFrame:
+    """Ads rejected by moderators on at least three different days."""
+    return reviews.repeat_offender_ads(_logs(spark, root).read_dequeued(spark))
+
+
+def auto_reject_counts_by_hour(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Ads each filter version auto-rejected on local day D, by site and hour."""
+    return reviews.auto_reject_counts_by_hour(_facts(spark, root, [config.run_date(spark, run_date)]))
+
+
+def filter_edit_ratio(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Share of reviews after each filter version's trigger that were edits, on local day D."""
+    return reviews.filter_edit_ratio(_facts(spark, root, [config.run_date(spark, run_date)]))
+
+
+def moderator_agreement_matrix(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Filters' combined decision against the moderator's, per site, on local day D."""
+    return reviews.moderator_agreement_matrix(_facts(spark, root, [config.run_date(spark, run_date)]))
+
+
+def filter_precision_trend(
+    spark: SparkSession, root: str, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
+    """Confirmed precision per filter version and local day over a range, with a Wilson bound."""
+    s, e = config.date_range(spark, start, end)
+    return reviews.filter_precision_trend(_facts(spark, root, config.days_between(s, e)))
+
+
+# -- filter catalogue and overlap -------------------------------------------------------
+def filter_catalog_upsert(
+    spark: SparkSession, root: str, run_date: dt.date | str | None = None, out_root: str | None = None
+) -> DataFrame:
+    """Merge load day D into the stored filter catalogue and return it."""
+    d = config.run_date(spark, run_date)
+    path = f"{_out(spark, out_root, 'catalog')}/filter_catalog"
+    return catalog.upsert_catalog(spark, _logs(spark, root).read_decisions(spark), path, d)
+
+
+def new_filter_versions(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Filter versions first seen on UTC day D, with the version they replace."""
+    d = config.run_date(spark, run_date)
+    decisions = _logs(spark, root).read_decisions(spark)
+    cat = catalog.catalog_view(catalog.catalog_through(decisions, d + dt.timedelta(days=4)))
+    return catalog.new_filter_versions(cat, d)
+
+
+def duplicate_filter_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Different filters whose bodies are equal after normalising."""
+    return catalog.duplicate_filter_bodies(_logs(spark, root).read_decisions(spark))
+
+
+def filter_cooccurrence_pairs(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """How often two filters match in the same trigger on load day D."""
+    return overlap.filter_cooccurrence_pairs(
+        _logs(spark, root).read_decisions(spark), config.run_date(spark, run_date)
+    )
+
+
+def filter_overlap_jaccard(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Exact weekly ad-set overlap of filter pairs."""
+    return overlap.filter_overlap_jaccard(_logs(spark, root).read_decisions(spark), config.run_date(spark, run_date))
+
+
+def approx_filter_overlap(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Similar filter pairs by MinHash LSH over their weekly ad sets."""
+    return overlap.approx_filter_overlap(_logs(spark, root).read_decisions(spark), config.run_date(spark, run_date))
+
+
+def filter_redundancy_clusters(
+    spark: SparkSession, root: str, run_date: dt.date | str | None = None, threshold: float = 0.8
+) -> DataFrame:
+    """Clusters of filters linked by strong ad-set overlap."""
+    return overlap.filter_redundancy_clusters(
+        _logs(spark, root).read_decisions(spark), config.run_date(spark, run_date), threshold
+    )
+
+
+def greedy_filter_set_cover(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Filters ordered by how many rejected ads each adds."""
+    decisions, _, verdicts = _inputs(spark, root)
+    return overlap.greedy_filter_set_cover(decisions, verdicts, config.run_date(spark, run_date))
+
+
+def moderator_reject_model(
+    spark: SparkSession, root: str, run_date: dt.date | str | None = None, start: dt.date | str | None = None
+) -> DataFrame:
+    """Train a reject model on the reviews before D and score the reviews of D."""
+    d = config.run_date(spark, run_date)
+    s = config.as_date(start) if start is not None else d - dt.timedelta(days=7)
+    return model.moderator_reject_model(_facts(spark, root, config.days_between(s, d)), d)

@@ -1,9 +1,9 @@
-"""Backward as-of join: each left row takes the latest earlier right row of its key.
+"""As-of join: each left row takes the nearest right row of its key in time.
 
 Spark has no as-of join for DataFrames, and a theta join (``l.t > r.t`` on the
 key) is quadratic inside one busy key.  Here both sides are unioned and a
 running ``last(..., ignorenulls)`` carries the latest right row forward in
-time order, which is one sort per key instead of all pairs.
+time order: one sort per key instead of all pairs.
 
 To survive a hot key (one ad can hold a large share of all rows) the running
 window is partitioned by the key **and a time bucket**, so a hot key spreads
@@ -11,6 +11,10 @@ over many tasks.  A left row whose bucket holds no earlier right row takes the
 latest right row of the earlier buckets, found from a per-bucket summary that
 is small (one row per key and bucket) and partially aggregated before its
 shuffle.  The result is exact for any bucket width.
+
+Times are compared as microseconds of their ``timestamp_ntz`` wall clock (no
+session time zone involved); a forward join runs the same plan on negated
+times.
 """
 
 from __future__ import annotations
@@ -29,15 +33,16 @@ _TIME = "_asof_time"
 _LEFT = "_asof_left"
 _RIGHT = "_asof_right"
 _MATCH = "_asof_match"
+_KEY_TIME = "_asof_key_time"
 
 
-def _bucket(ts: Column, bucket_seconds: int) -> Column:
-    # Wall-clock arithmetic on timestamp_ntz: independent of the session zone,
-    # so buckets follow time order whatever the session's clock changes.
-    return F.floor(wall_micros(ts) / F.lit(bucket_seconds * 1_000_000))
+def _struct_type(df: DataFrame, cols: Sequence[str], leading: T.StructField | None = None) -> T.StructType:
+    fields = {f.name: f for f in df.schema.fields}
+    out = [T.StructField(c, fields[c].dataType, True) for c in cols]
+    return T.StructType(([leading] if leading else []) + out)
 
 
-def asof_join_backward(
+def asof_join(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
@@ -45,23 +50,28 @@ def asof_join_backward(
     right_time: str,
     right_order: Sequence[str] = (),
     strict: bool = True,
+    direction: str = "backward",
     bucket_seconds: int = 60,
 ) -> DataFrame:
-    """Pair each left row with the latest right row of the same key before it.
-
-    ``strict=True`` takes right rows strictly before the left time, otherwise
-    at or before it.  Among right rows at the same time the greatest by
-    ``right_order`` (ascending order, NULLs lowest) wins.  Left rows with a
-    NULL key or time, or without an earlier right row, are dropped.  The
-    result has all left columns plus every right column except the key, so
-    the two sides must not share other column names.
+    """Pair each left row with the nearest right row of the same key in time.
+
+    ``direction="backward"`` takes the latest right row before the left time,
+    ``"forward"`` the earliest one after it; ``strict`` excludes a right row at
+    exactly the left time.  Among right rows at the same time the greatest by
+    ``right_order`` (ascending, NULLs lowest) wins.  Left rows with a NULL key
+    or time, or without a match, are dropped.  The result has all left
+    columns plus every right column except the key; the two sides must not
+    share other column names.
     """
+    if direction not in ("backward", "forward"):
+        raise ValueError("direction must be 'backward' or 'forward'")
     on = list(on)
     right_cols = [c for c in right.columns if c not in on]
     clash = set(right_cols) & set(left.columns)
     if clash:
         raise ValueError(f"columns on both sides: {sorted(clash)}")
     left_cols = list(left.columns)
+    sign = 1 if direction == "backward" else -1
 
     def usable(df: DataFrame, ts: str) -> DataFrame:
         cond = F.col(ts).isNotNull()
@@ -69,44 +79,50 @@ def asof_join_backward(
             cond = cond & F.col(k).isNotNull()
         return df.where(cond)
 
-    # The right row travels as one struct whose leading fields are the time and
-    # the tie-break, so ordering or taking the max of it picks the winner.
-    order_cols = [right_time, *[c for c in right_order if c != right_time]]
+    def key_time(ts: str) -> Column:
+        return wall_micros(ts) * F.lit(sign)
+
+    # The right row travels as one struct led by its time key and tie-break,
+    # so ordering it, or taking its max, picks the winner.
+    order_cols = [c for c in right_order if c in right_cols]
     right_fields = [*order_cols, *[c for c in right_cols if c not in order_cols]]
-    right_struct = F.struct(*[F.col(c) for c in right_fields])
+    right_type = _struct_type(right, right_fields, T.StructField(_KEY_TIME, T.LongType(), True))
+    left_type = _struct_type(left, left_cols)
+    left_side, right_side = (0, 1) if strict else (1, 0)
 
     lft = usable(left, left_time).select(
-        *[F.col(k) for k in on],
-        _bucket(F.col(left_time), bucket_seconds).alias(_BUCKET),
-        F.col(left_time).alias(_TIME),
-        F.lit(0 if strict else 1).alias(_SIDE),
+        *on,
+        key_time(left_time).alias(_TIME),
+        F.lit(left_side).alias(_SIDE),
         F.struct(*[F.col(c) for c in left_cols]).alias(_LEFT),
-        F.lit(None).cast(_struct_type(right, right_fields)).alias(_RIGHT),
+        F.lit(None).cast(right_type).alias(_RIGHT),
     )
     rgt = usable(right, right_time).select(
-        *[F.col(k) for k in on],
-        _bucket(F.col(right_time), bucket_seconds).alias(_BUCKET),
-        F.col(right_time).alias(_TIME),
-        F.lit(1 if strict else 0).alias(_SIDE),
-        F.lit(None).cast(_struct_type(left, left_cols)).alias(_LEFT),
-        right_struct.alias(_RIGHT),
+        *on,
+        key_time(right_time).alias(_TIME),
+        F.lit(right_side).alias(_SIDE),
+        F.lit(None).cast(left_type).alias(_LEFT),
+        F.struct(key_time(right_time).alias(_KEY_TIME), *[F.col(c) for c in right_fields]).alias(_RIGHT),
     )
-    both = lft.unionByName(rgt)
-
-    # Latest right row inside the same key and bucket.
-    in_bucket = Window.partitionBy(*on, _BUCKET).orderBy(_TIME, _SIDE, _RIGHT).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    width = F.lit(bucket_seconds * 1_000_000)
+    both = lft.unionByName(rgt).withColumn(_BUCKET, F.floor(F.col(_TIME) / width))
+
+    # Nearest right row inside the same key and bucket.
+    in_bucket = (
+        Window.partitionBy(*on, _BUCKET)
+        .orderBy(_TIME, _SIDE, _RIGHT)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = both.withColumn(_MATCH, F.last(_RIGHT, ignorenulls=True).over(in_bucket))
 
-    # Latest right row of all earlier buckets of the key: a small summary.
+    # Nearest right row of all earlier buckets of the key: a small summary.
     per_bucket = both.groupBy(*on, _BUCKET).agg(F.max(_RIGHT).alias("_bucket_last"))
     earlier = Window.partitionBy(*on).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
         *on, _BUCKET, F.last("_bucket_last", ignorenulls=True).over(earlier).alias("_carry")
     ).where(F.col("_carry").isNotNull())
 
-    lefts = running.where(F.col(_SIDE) == (0 if strict else 1))
+    lefts = running.where(F.col(_SIDE) == left_side)
     joined = lefts.join(carry, [*on, _BUCKET], "left")
     match = F.coalesce(F.col(_MATCH), F.col("_carry"))
     return joined.where(match.isNotNull()).select(
@@ -115,6 +131,15 @@ def asof_join_backward(
     )
 
 
-def _struct_type(df: DataFrame, cols: Sequence[str]) -> T.StructType:
-    fields = {f.name: f for f in df.schema.fields}
-    return T.StructType([T.StructField(c, fields[c].dataType, True) for c in cols])
+def asof_join_backward(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_time: str,
+    right_time: str,
+    right_order: Sequence[str] = (),
+    strict: bool = True,
+    bucket_seconds: int = 60,
+) -> DataFrame:
+    """Latest right row before each left row (see :func:`asof_join`)."""
+    return asof_join(left, right, on, left_time, right_time, right_order, strict, "backward", bucket_seconds)

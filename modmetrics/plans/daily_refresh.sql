@@ -1,0 +1,31 @@
+-- Rows stored per table and partition after the refresh of {d}.
+WITH days(table_name, dt) AS (
+    VALUES ('hit_facts', DATE '{d}'), ('redundancy_score', DATE '{d}'), ('decision_counts', DATE '{d}'),
+           ('fp_samples', DATE '{d}' - 2), ('fp_samples', DATE '{d}' - 1), ('fp_samples', DATE '{d}')
+),
+-- A fresh table root holds no facts of earlier days, so the snapshot samples
+-- the facts of {d} alone.
+facts AS (SELECT * FROM {sql:hit_facts}),
+samples AS (
+    SELECT year, month, day FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY site_code, filter_id, filter_version
+            ORDER BY trigger_timestamp DESC NULLS LAST, filter_body ASC NULLS LAST,
+                     filter_default_decision ASC NULLS LAST, moderator_decision ASC NULLS LAST,
+                     filter_decision ASC NULLS LAST, ad_id ASC NULLS LAST, hours ASC NULLS LAST) AS rn
+        FROM facts WHERE moderator_decision = 'accept' AND filter_decision <> 'reject'
+    ) WHERE rn <= 5
+),
+stored AS (
+    SELECT 'hit_facts' AS table_name, year, month, day FROM facts
+    UNION ALL SELECT 'redundancy_score', year, month, day FROM {sql:redundancy_score}
+    UNION ALL SELECT 'decision_counts', year, month, day FROM {sql:decision_counts}
+    UNION ALL SELECT 'fp_samples', year, month, day FROM samples
+)
+SELECT d.table_name,
+       strftime(d.dt, '%Y') AS year, strftime(d.dt, '%m') AS month, strftime(d.dt, '%d') AS day,
+       CAST(count(s.table_name) AS BIGINT) AS row_count
+FROM days d LEFT JOIN stored s
+  ON s.table_name = d.table_name
+ AND s.year = strftime(d.dt, '%Y') AND s.month = strftime(d.dt, '%m') AND s.day = strftime(d.dt, '%d')
+GROUP BY 1, 2, 3, 4
