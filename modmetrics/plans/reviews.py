@@ -182,7 +182,9 @@ def review_queue_backlog_hourly(decisions: DataFrame, dequeued: DataFrame, run_d
     j = grid.join(counts, ["site_code", "k"], "left")
     return j.select(
         "site_code",
-        F.timestamp_add("HOUR", F.col("k"), F.lit(h0).cast("timestamp_ntz")).alias("hour_end_utc"),
+        (F.lit(h0.isoformat(sep=" ")).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("k"))).alias(
+            "hour_end_utc"
+        ),
         F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"),
     )
 
