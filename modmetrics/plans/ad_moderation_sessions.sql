@@ -22,6 +22,6 @@ numbered AS (
 )
 SELECT o.ad_id, o.site_code, n.session_start, max(o.t) AS session_end,
        CAST(sum(o.is_trigger) AS BIGINT) AS triggers, CAST(sum(1 - o.is_trigger) AS BIGINT) AS reviews,
-       arg_max(o.review, (o.t, coalesce(o.review, ''))) FILTER (WHERE o.is_trigger = 0) AS last_review
+       arg_max_null(o.review, (o.t, coalesce(o.review, ''))) FILTER (WHERE o.is_trigger = 0) AS last_review
 FROM ok o JOIN numbered n ON o.ad_id = n.ad_id AND o.site_code = n.site_code AND o.t = n.t
 GROUP BY 1, 2, 3
