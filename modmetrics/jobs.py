@@ -485,5 +485,5 @@ def moderator_reject_model(
 ) -> DataFrame:
     """Train a reject model on the reviews before D and score the reviews of D."""
     d = config.run_date(spark, run_date)
-    s = config.as_date(start) if start is not None else d - dt.timedelta(days=7)
+    s = config.as_date(start) if start is not None else d - dt.timedelta(days=13)
     return model.moderator_reject_model(_facts(spark, root, config.days_between(s, d)), d)

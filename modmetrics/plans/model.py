@@ -3,13 +3,14 @@
 Each review event (ad, site, review time) of the hit facts becomes one
 example; its features are the site, the filters' combined decision, the local
 hour and every matched token (id and id with version), hashed into a sparse
-vector.  A logistic regression from Spark ML is trained on the run dates
+vector.  A Bernoulli naive Bayes model from Spark ML (one distributed pass
+of counts, robust with few examples per filter) is trained on the run dates
 before D and scores the review events of D.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -48,7 +49,7 @@ def review_events(facts: DataFrame) -> DataFrame:
     return events.withColumn("terms", F.concat(fixed, token_terms, id_terms))
 
 
-def moderator_reject_model(facts: DataFrame, run_date, num_features: int = 1 << 18, reg: float = 0.01) -> DataFrame:
+def moderator_reject_model(facts: DataFrame, run_date, num_features: int = 1 << 12, smoothing: float = 1.0) -> DataFrame:
     """Train on review events of dates before D, score the events of D with ``p_reject``."""
     d = as_date(run_date)
     events = review_events(facts)
@@ -56,6 +57,6 @@ def moderator_reject_model(facts: DataFrame, run_date, num_features: int = 1 <<
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features, binary=True)
     train = hasher.transform(events.where(day < F.lit(d)))
     test = hasher.transform(events.where(day == F.lit(d)))
-    model = LogisticRegression(maxIter=50, regParam=reg, elasticNetParam=0.0).fit(train)
+    model = NaiveBayes(modelType="bernoulli", smoothing=smoothing).fit(train)
     scored = model.transform(test)
     return scored.select(*EVENT, vector_to_array("probability")[1].alias("p_reject"))
