@@ -191,8 +191,9 @@ class DayTable:
 
         Each listed day ends up holding exactly its new rows (none if the
         result is empty); unlisted days are untouched.  Several days are
-        computed in one job into a hidden staging folder and then copied into
-        their partitions, so the input plan runs once.
+        computed in one job into a hidden staging folder of this run, then
+        copied in one job with Spark's dynamic partition overwrite; days
+        without rows are emptied.
         """
         wanted = sorted({as_date(d) for d in days})
         self.create()
@@ -202,9 +203,19 @@ class DayTable:
         staging = self.stage(df.where(on_load_days(wanted)))
         staged = DayTable(self.spark, staging, self.schema)
         present = set(staged.partitions())
+        if present:
+            out = staged.read()
+            if sort_by:
+                out = out.sortWithinPartitions(*PARTITION_COLUMNS, *sort_by)
+            (
+                out.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*PARTITION_COLUMNS)
+                .parquet(self.path)
+            )
         for d in wanted:
-            rows = staged.read([d]) if d in present else self._empty()
-            self._overwrite_leaf(rows, d, sort_by)
+            if d not in present and self._has_files(d):
+                self._overwrite_leaf(self._empty(), d)
         self.fs.delete(staging)
 
     def append(self, df: DataFrame, sort_by: list[str] | None = None) -> None:
