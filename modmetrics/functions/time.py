@@ -94,3 +94,19 @@ def month_text(ts: Column | str) -> Column:
 def day_text(ts: Column | str) -> Column:
     """Day of month as two-digit text."""
     return F.lpad(F.dayofmonth(_col(ts)).cast("string"), 2, "0")
+
+
+def utc_instant(utc_wall: Column | str) -> Column:
+    """A ``timestamp`` (instant) from a UTC wall clock, whatever the session zone.
+
+    Streaming watermarks need the ``timestamp`` type; the explicit ``Z`` keeps
+    the session time zone out of the conversion.
+    """
+    return F.concat(_col(utc_wall).cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def utc_wall_clock(instant: Column | str) -> Column:
+    """The UTC wall clock (``timestamp_ntz``) of an instant, whatever the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = (F.unix_micros(_col(instant)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return epoch + F.make_dt_interval(secs=seconds)

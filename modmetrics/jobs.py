@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from modmetrics import config
+from modmetrics import config, streaming
 from modmetrics.plans import activity, audits, catalog, dashboard, facts, model, overlap, refresh, reviews, scores
 from modmetrics.sources.scan import EventLogs
 from modmetrics.sources.scan import scan_day as _scan_day
@@ -487,3 +487,33 @@ def moderator_reject_model(
     d = config.run_date(spark, run_date)
     s = config.as_date(start) if start is not None else d - dt.timedelta(days=13)
     return model.moderator_reject_model(_facts(spark, root, config.days_between(s, d)), d)
+
+
+# -- streaming -------------------------------------------------------------------
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = config.fresh_dir(spark, label)
+    return f"{base}/out", f"{base}/_checkpoint"
+
+
+def stream_verdict_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct verdict delivered once from the verdicts stream."""
+    out, chk = _stream_dirs(spark, "verdict_dedup")
+    return streaming.verdict_dedup(spark, _logs(spark, root).verdicts, out, chk)
+
+
+def stream_trigger_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly event-time hits and distinct ads per site and filter from the decisions stream."""
+    out, chk = _stream_dirs(spark, "trigger_counts")
+    return streaming.trigger_counts_hourly(spark, _logs(spark, root).decisions, out, chk)
+
+
+def stream_auto_reject_alerts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Ten-minute windows where one filter auto-rejected at least k ads on a site."""
+    out, chk = _stream_dirs(spark, "alerts")
+    return streaming.auto_reject_alerts(spark, _logs(spark, root).decisions, out, chk, k=k)
+
+
+def stream_hit_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Hit facts maintained as the decision and review logs arrive."""
+    base = config.fresh_dir(spark, "stream_facts")
+    return streaming.hit_facts_stream(spark, _logs(spark, root), base, f"{base}/_checkpoint")
