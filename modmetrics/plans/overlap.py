@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modmetrics.config import as_date, shared_dir
+from modmetrics.config import FILTER_SOURCE, as_date, shared_dir
+from modmetrics.functions import json_string_array
+from modmetrics.functions.tokens import token_field
 from modmetrics.operators.groups import all_not_null
 from modmetrics.plans.activity import token_hits
 from modmetrics.plans.scores import ad_flags, filter_hits
@@ -35,12 +37,20 @@ def pairs_of(ids: Column) -> Column:
     )
 
 
+def row_filter_ids(matches: Column) -> Column:
+    """Sorted distinct non-NULL filter ids of one row's token array (no shuffle)."""
+    ids = F.transform(json_string_array(matches, strict=False), lambda t: token_field(t, 1))
+    return F.array_sort(F.array_distinct(F.filter(ids, lambda x: x.isNotNull())))
+
+
 def filter_cooccurrence_pairs(decisions: DataFrame, run_date) -> DataFrame:
-    """How often two filters match in the same trigger row on load day D."""
-    day = decisions.where(on_load_days([run_date])).withColumn("_row", F.monotonically_increasing_id())
-    hits = token_hits(day, ["_row", *KEY]).where(F.col("filter_id").isNotNull())
-    per_row = hits.groupBy("_row", *KEY).agg(F.array_sort(F.collect_set("filter_id")).alias("ids"))
-    pairs = per_row.select(*KEY, F.explode(pairs_of(F.col("ids"))).alias("p")).select(*KEY, "p.*")
+    """How often two filters match in the same trigger row on load day D.
+
+    Pairs are formed inside each row with array functions, so the only
+    shuffle is the final (partially aggregated) count per pair.
+    """
+    day = decisions.where(on_load_days([run_date]) & (F.col("source") == FILTER_SOURCE))
+    pairs = day.select(*KEY, F.explode(pairs_of(row_filter_ids(F.col("matches")))).alias("p")).select(*KEY, "p.*")
     ad = F.when(all_not_null(KEY), F.struct(*KEY))
     return pairs.groupBy("filter_a", "filter_b").agg(
         F.count(F.lit(1)).cast("bigint").alias("triggers"),
