@@ -100,6 +100,26 @@ def hit_facts(
     return table.read([d])
 
 
+def hit_facts_lenient(
+    spark: SparkSession, root: str, run_date: dt.date | str | None = None, out_root: str | None = None
+) -> DataFrame:
+    """Hit facts that survive malformed token arrays.
+
+    A trigger whose ``matches`` is not a JSON array still pairs with reviews
+    (hiding older triggers) but yields no rows; such triggers are written to
+    ``hit_facts_quarantine`` with their load day and raw text.
+    """
+    d = config.run_date(spark, run_date)
+    decisions, dequeued, _ = _inputs(spark, root)
+    out = _out(spark, out_root, "hit_facts")
+    facts.malformed_triggers(decisions, [d]).write.mode("overwrite").partitionBy("year", "month", "day").parquet(
+        f"{out}/hit_facts_quarantine"
+    )
+    table = refresh.Warehouse(spark, out).table("hit_facts")
+    table.replace_days(facts.hit_facts(decisions, dequeued, d, strict=False), [d])
+    return table.read([d])
+
+
 def redundancy_score(
     spark: SparkSession, root: str, run_date: dt.date | str | None = None, out_root: str | None = None
 ) -> DataFrame:

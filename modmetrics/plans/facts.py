@@ -211,3 +211,15 @@ def hit_facts(
 ) -> DataFrame:
     """The hit facts of run date ``D`` (see the module docstring)."""
     return hit_facts_for_dates(decisions, dequeued, [run_date], strict)
+
+
+def malformed_triggers(decisions: DataFrame, run_dates: Sequence[dt.date | str]) -> DataFrame:
+    """Filter triggers of the run dates' look-back whose ``matches`` is not a JSON string array.
+
+    These are the rows a lenient fact load treats as matching no filter; they
+    keep their load day and raw text for inspection.
+    """
+    dates = sorted({as_date(d) for d in run_dates})
+    loads = sorted({d - dt.timedelta(days=k) for d in dates for k in (0, 1)})
+    rows = decisions.where(on_load_days(loads) & (F.col("source") == FILTER_SOURCE))
+    return rows.where(F.col("matches").isNotNull() & json_string_array("matches", strict=False).isNull())

@@ -1,10 +1,13 @@
 """Day-partitioned Parquet output tables with idempotent replacement.
 
-A table is a folder ``path/year=YYYY/month=MM/day=DD/part-*.parquet``.  New
-partitions are always written completely into a hidden staging folder first
-(``path/_staging/<run id>``, ignored by readers) and only then swapped into
-place one leaf at a time, so a rerun replaces a partition whole, an empty
-result leaves an empty partition, and other days are never touched.
+A table is a folder ``path/year=YYYY/month=MM/day=DD/part-*.parquet``.  A
+partition is always replaced whole through Spark's own overwrite: one day by
+overwriting its leaf folder, several days by writing them once to a hidden
+staging folder of the run (``path/_staging/<id>``, ignored by readers) and
+copying them with dynamic partition overwrite.  A rerun therefore replaces a
+partition whole, an empty result leaves an empty partition, and other days
+are never touched.  The library deletes only the staging folders and lock
+files it created itself.
 """
 
 from __future__ import annotations
@@ -48,10 +51,6 @@ class _FileSystem:
         if self.exists(p):
             self._fs.delete(self.path(p), True)
 
-    def rename(self, src: str, dst: str) -> None:
-        if not self._fs.rename(self.path(src), self.path(dst)):
-            raise OSError(f"could not move {src} to {dst}")
-
     def children(self, p: str) -> list[str]:
         if not self.exists(p):
             return []

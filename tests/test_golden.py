@@ -130,7 +130,7 @@ def test_coverage_and_precision(logs):
 def test_malformed_matches_fail_strict_and_vanish_lenient(spark):
     # Corrupted token text, made up for the test.
     bad = spark.createDataFrame(
-        [("1", "pl", "ad-filters", "reject", "auto", "2022-03-27T08:00:00Z", "[oops", "2022", "03", "27")],
+        [("1", "pl", "ad-filters", "reject", "auto", "2022-03-27T00:40:00Z", "[oops", "2022", "03", "27")],
         DECISIONS,
     )
     empty = fx.dequeued(spark).limit(0)
@@ -148,3 +148,17 @@ def test_json_null_path_wins_and_gives_no_hits(spark):
     assert scores.nested_hits(v, fx.RUN_DATE).count() == 0
     all_paths = scores.nested_hits(v, fx.RUN_DATE, scores.nested_matches_any_index())
     assert [r.filter_id for r in all_paths.collect()] == ["f1"]
+
+
+def test_lenient_facts_let_a_malformed_trigger_hide_older_ones(spark):
+    # Corrupted token text on the latest trigger, made up for the test.
+    rows = [
+        ("1", "pl", "ad-filters", "premoderate", "auto", "2022-03-27T00:20:00Z", '["f1|1|x|premoderate"]'),
+        ("1", "pl", "ad-filters", "premoderate", "auto", "2022-03-27T00:40:00Z", "[oops"),
+    ]
+    dec = spark.createDataFrame([(*r, "2022", "03", "27") for r in rows], DECISIONS)
+    deq = fx.dequeued(spark).where("ad_id = 1")
+    assert facts.hit_facts(dec, deq, fx.RUN_DATE, strict=False).count() == 0
+    assert facts.malformed_triggers(dec, [fx.RUN_DATE]).count() == 1
+    good = dec.where("matches <> '[oops'")
+    assert facts.hit_facts(good, deq, fx.RUN_DATE).count() == 2
