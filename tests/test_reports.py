@@ -7,7 +7,6 @@ import math
 import unicodedata
 from collections import defaultdict
 
-import pytest
 
 from modmetrics import jobs
 from modmetrics.config import SAMPLE_RUN_DATE
