@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from modmetrics import config, streaming
+from modmetrics import config, operators, streaming
 from modmetrics.plans import activity, audits, catalog, dashboard, facts, model, overlap, refresh, reviews, scores
 from modmetrics.sources.scan import EventLogs
 from modmetrics.sources.scan import scan_day as _scan_day
@@ -537,3 +537,36 @@ def stream_hit_facts(spark: SparkSession, root: str) -> DataFrame:
     """Hit facts maintained as the decision and review logs arrive."""
     base = config.fresh_dir(spark, "stream_facts")
     return streaming.hit_facts_stream(spark, _logs(spark, root), base, f"{base}/_checkpoint")
+
+
+# -- stages of the core jobs, for inspection ---------------------------------------
+def asof_join_backward(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Each distinct review of local day D with the latest strictly earlier trigger of its ad."""
+    d = config.run_date(spark, run_date)
+    decisions, dequeued, _ = _inputs(spark, root)
+    triggers = facts.triggers_of(facts.run_dates_of(decisions, [d]))
+    reviews = facts.reviews_of(facts.run_dates_of(dequeued, [d]))
+    return facts.paired_reviews(triggers, reviews).select(
+        "ad_id", "site_code", "review_utc", "moderator_decision", "trigger_utc", "filter_decision",
+        "filters", "trigger_local", "review_local",
+    )
+
+
+def union_all(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Direct and nested filter hits of day D together, repeats kept."""
+    _, _, verdicts = _inputs(spark, root)
+    return scores.filter_hits(verdicts, [config.run_date(spark, run_date)]).select(*scores.HIT_COLUMNS)
+
+
+def distinct_keys(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Ads of day D that moderation rejected or the scorer flagged, with both flags."""
+    decisions, _, verdicts = _inputs(spark, root)
+    flags = scores.ad_flags(decisions, verdicts, [config.run_date(spark, run_date)], scorer_on_hit=True)
+    return flags.select("ad_id", "site_code", "rejected", F.col("scored").alias("scorer_flagged"))
+
+
+def decode_tokens(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
+    """Every token of the filter triggers loaded on D-1 and D, split into its four fields."""
+    decisions, _, _ = _inputs(spark, root)
+    t = facts.filter_triggers(decisions, config.run_date(spark, run_date))
+    return operators.explode_tokens(t, "filters", ["ad_id", "site_code", "filter_decision", "trigger_utc"])

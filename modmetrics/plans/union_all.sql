@@ -1,0 +1,4 @@
+-- Direct and nested filter hits of load day {d} together, repeats kept.
+SELECT * FROM {sql:direct_hits}
+UNION ALL
+SELECT * FROM {sql:nested_hits}
