@@ -127,3 +127,15 @@ def test_backfill_equals_daily_runs(spark, sf0001, tmp_path):
     for name in ("hit_facts", "redundancy_score", "decision_counts"):
         assert _rows(a.table(name).read(days)) == _rows(b.table(name).read(days)), name
     assert _rows(a.table("fp_samples").read()) == _rows(b.table("fp_samples").read())
+
+
+def test_input_validation_stores_clean_and_quarantined_rows(spark, odd, tmp_path):
+    from modmetrics import jobs
+
+    out = str(tmp_path / "validation")
+    counts = {(r.table_name, r.reason): r.row_count for r in jobs.input_validation(spark, odd, out_root=out).collect()}
+    for name in ("decisions", "dequeued", "verdicts"):
+        clean = spark.read.parquet(f"{out}/clean/{name}").count()
+        bad = spark.read.parquet(f"{out}/quarantine/{name}").count()
+        assert clean == counts.get((name, "valid"), 0)
+        assert bad == sum(n for (t, reason), n in counts.items() if t == name and reason not in ("valid", "duplicate"))
