@@ -65,7 +65,7 @@ class EventLogs:
         return read_log(spark, self.verdicts, VERDICTS)
 
 
-def load_date(df: DataFrame | None = None) -> Column:
+def load_date() -> Column:
     """The load day as a date, from the zero-padded text columns."""
     return F.concat_ws("-", F.col("year"), F.col("month"), F.col("day")).try_cast("date")
 
