@@ -8,10 +8,9 @@ with ``spark-submit --conf spark.modmetrics.runDate=2024-03-31``.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Site code -> IANA time zone of the country site.  Only these seven exact
 # codes have a local time; any other value (upper case, padded, unknown) has none.
@@ -89,25 +88,31 @@ def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder jobs may write scratch tables to.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir`` (or the one
-    set with ``SparkContext.setCheckpointDir``).  Only a local session without
-    one gets a fresh temporary folder, which is then also made its checkpoint
-    folder; a cluster session without a shared folder is an error, because a
-    machine-local folder would not be visible to the executors.
+    It is ``spark.modmetrics.workDir``, else the session's checkpoint folder
+    (``spark.checkpoint.dir``).  A session with neither is an error, because no
+    other folder is sure to be visible to all executors.
     """
+    path = spark.conf.get(WORK_DIR_CONF, None) or checkpoint_dir(spark)
+    if not path:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors before running jobs")
+    return path.rstrip("/")
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder for checkpoints; a session that names only a work folder keeps them there."""
     sc = spark.sparkContext
-    path = spark.conf.get(WORK_DIR_CONF, None) or sc.getCheckpointDir() or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if path:
-        return path.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors before running jobs"
-        )
-    path = tempfile.mkdtemp(prefix="modmetrics-")
-    sc.setCheckpointDir(path)
-    return path
+    if not sc.getCheckpointDir():
+        path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_CONF, None)
+        if path:
+            sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder."""
+    if not checkpoint_dir(df.sparkSession):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors before running jobs")
+    return df.checkpoint()
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modmetrics.config import FILTER_SOURCE, as_date, shared_dir
+from modmetrics.config import FILTER_SOURCE, as_date, checkpointed
 from modmetrics.functions import json_string_array
 from modmetrics.functions.tokens import token_field
+from modmetrics.operators.graph import connected_components
 from modmetrics.operators.groups import all_not_null
 from modmetrics.plans.activity import token_hits
 from modmetrics.plans.scores import ad_flags, filter_hits
@@ -134,68 +135,54 @@ def approx_filter_overlap(
     return est.where(F.col("jaccard_estimate") >= report_threshold)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node id of its component (min-label propagation).
-
-    Each round is a join and an aggregation; the lineage is cut with
-    ``checkpoint()`` in the session's shared checkpoint folder.
-    """
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        proposed = und.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("cand"))
-        new = labels.join(proposed.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label")
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels
-
-
 def filter_redundancy_clusters(decisions: DataFrame, run_date, threshold: float = 0.8) -> DataFrame:
     """Clusters of filters connected by ad-set Jaccard at or above ``threshold``."""
     jac = filter_overlap_jaccard(decisions, run_date)
     nodes = filter_ads(decisions, run_date).select(F.col("filter_id").alias("node")).distinct()
     edges = jac.where(F.col("jaccard") >= threshold).select(F.col("filter_a").alias("src"), F.col("filter_b").alias("dst"))
-    labels = connected_components(edges, nodes)
+    joined = connected_components(edges).withColumnRenamed("node", "of")
+    labels = nodes.join(joined, F.col("node") == F.col("of"), "left").select(
+        "node", F.coalesce("label", "node").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("filter_id"), F.col("label").alias("cluster_id"), "cluster_size"
     )
 
 
-def greedy_filter_set_cover(decisions: DataFrame, verdicts: DataFrame, run_date, max_steps: int = 10_000) -> DataFrame:
+def greedy_filter_set_cover(decisions: DataFrame, verdicts: DataFrame, run_date) -> DataFrame:
     """Order filters by how many not-yet-covered rejected ads each adds (greedy set cover).
 
     The universe is the ads rejected on D that have a direct or nested hit on D.
-    Each step is one distributed aggregation over the remaining (filter, ad)
-    pairs; covered ads are removed with an anti join and the lineage is
-    checkpointed, so the work shrinks as the cover grows.
+    Ads caught by the same filters are one row with their number first, so the
+    steps work on filter sets, not on ads.  A step picks the filter with the most
+    uncovered ads and drops the sets that hold it, until no set is left.
     """
     spark = decisions.sparkSession
-    shared_dir(spark)
     hits = filter_hits(verdicts, [run_date]).where(F.col("filter_id").isNotNull() & all_not_null(KEY))
     flags = ad_flags(decisions, verdicts, [run_date]).where("rejected").select(*KEY)
-    pairs = hits.select("filter_id", *KEY).distinct().join(flags, KEY, "left_semi").checkpoint()
+    sets = checkpointed(
+        hits.join(flags, KEY, "left_semi")
+        .groupBy(*KEY)
+        .agg(F.array_sort(F.collect_set("filter_id")).alias("filters"))
+        .groupBy("filters")
+        .agg(F.count(F.lit(1)).alias("ads"))
+    )
+    picked: list[str] = []
     picks: list[tuple[int, str, int, int]] = []
     covered = 0
-    for step in range(1, max_steps + 1):
+    while True:
+        left = sets.where(~F.arrays_overlap("filters", F.array(*map(F.lit, picked)))) if picked else sets
         best = (
-            pairs.groupBy("filter_id")
-            .agg(F.count(F.lit(1)).alias("n"))
+            left.select(F.explode("filters").alias("filter_id"), "ads")
+            .groupBy("filter_id")
+            .agg(F.sum("ads").alias("n"))
             .orderBy(F.col("n").desc(), F.col("filter_id").asc())
             .first()
         )
-        if best is None or best["n"] == 0:
+        if best is None:
             break
         covered += best["n"]
-        picks.append((step, best["filter_id"], best["n"], covered))
-        gone = pairs.where(F.col("filter_id") == best["filter_id"]).select(*KEY)
-        pairs = pairs.join(gone, KEY, "left_anti").checkpoint()
+        picked.append(best["filter_id"])
+        picks.append((len(picks) + 1, best["filter_id"], best["n"], covered))
     return spark.createDataFrame(picks, "step int, filter_id string, new_ads bigint, covered_total bigint")
