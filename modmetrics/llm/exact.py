@@ -32,8 +32,8 @@ def filter_positions(digest: Column, filter_bits: int) -> list[Column]:
     return [F.pmod(F.xxhash64(digest, F.lit(seed)), F.lit(filter_bits)) for seed in (1, 2)]
 
 
-def repeat_filter(digests: DataFrame, filter_bits: int) -> DataFrame:
-    """The filter as 64-bit words: a set bit is a position that several rows set.
+def repeat_filter(digests: DataFrame, filter_bits: int, least: int = 2) -> DataFrame:
+    """The filter as 64-bit words: a set bit is a position that ``least`` rows or more set.
 
     It has ``filter_bits / 64`` rows at most, whatever the input size.
     """
@@ -42,7 +42,7 @@ def repeat_filter(digests: DataFrame, filter_bits: int) -> DataFrame:
         digests.select(position.alias("position"))
         .groupBy("position")
         .count()
-        .where("count > 1")
+        .where(F.col("count") >= least)
         .groupBy(F.shiftright("position", 6).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, cast(position & 63 as int)))").alias("bits"))
     )

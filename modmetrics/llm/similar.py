@@ -6,12 +6,12 @@ gives small posting lists instead of all pairs:
 
 1. every text is reduced to its set's size, a digest of the set and its prefix;
    texts with the same set are one class from there on;
-2. an n-gram in the prefixes of several classes puts all of them into the block
-   of its smallest class, so every linked pair meets in at least one block;
+2. an n-gram in the prefixes of several classes of similar size puts them into
+   one block, so every linked pair meets in at least one block;
 3. a block stores its sets in a prefix tree and looks each one up in it:
-   overlaps are summed once per shared branch, and a subtree is left as soon as
-   the n-grams that remain cannot reach the threshold.  A block returns only
-   links that connect something new;
+   overlaps are summed once per shared branch, and a branch is left with all
+   that departs from it when the n-grams that remain cannot reach the threshold.
+   A block returns only links that connect something new;
 4. the links are joined to components.
 
 Blocks above a set size are divided into parts that meet in pairs, each pair in
@@ -29,11 +29,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modmetrics.config import checkpointed
+from modmetrics.llm.exact import repeat_filter, split_by_filter
 from modmetrics.operators.graph import connected_components
 
 #: Counters of the n-gram frequency sketch, and the slices it is summed in.
 COUNTERS = 1 << 20
 SLICES = 16
+#: Bits of the filter that finds the documents of a block.
+FILTER_BITS = 1 << 27
 
 
 class WordHashes(dict):
@@ -66,8 +69,8 @@ def shingle_set(text: str, n: int, hashes: WordHashes) -> np.ndarray:
     width = min(n, len(h))
     total = np.full(len(h) - width + 1, np.uint64(width))
     for i in range(width):
-        total = mixed(total * np.uint64(0x9E3779B97F4A7C15) + h[i : len(h) - width + 1 + i])
-    return np.unique(total)
+        total = total * np.uint64(0x9E3779B97F4A7C15) + h[i : len(h) - width + 1 + i]
+    return np.unique(mixed(total))
 
 
 def digest_of(shingles: np.ndarray) -> bytes:
@@ -132,16 +135,25 @@ def set_summaries(docs: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
 
 
 def frequency_classes(sketch: DataFrame) -> np.ndarray:
-    """The summed sketch as powers of two: one byte per counter, whatever the input size."""
+    """How far each counter stands out: one byte per counter, whatever the input size.
+
+    Rare n-grams fill all counters about evenly.  What a counter holds beyond
+    that, in standard deviations and as a power of two, is due to a frequent one.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
+
+        def excess(counts: np.ndarray) -> np.ndarray:
+            even = np.median(counts)
+            return np.ceil(np.log2(1 + np.maximum(0, (counts - even) / np.sqrt(even + 1) - 3))).astype(np.uint8)
+
         for batch in batches:
             for number, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                part = np.frombuffer(counts.as_py(), np.uint32).astype(np.uint64)
+                part = np.frombuffer(counts.as_py(), np.uint32).astype(np.float64)
                 sums[number] = sums[number] + part if number in sums else part
         if sums:
-            classes = [np.ceil(np.log2(1 + s.astype(np.float64))).astype(np.uint8).tobytes() for s in sums.values()]
+            classes = [excess(s).tobytes() for s in sums.values()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(sums), pa.int32()), pa.array(classes, pa.binary())], ["slice", "classes"]
             )
@@ -152,7 +164,7 @@ def frequency_classes(sketch: DataFrame) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, n: int, percent: int, frequency: np.ndarray) -> DataFrame:
-    """``gram, member`` for the prefix of every distinct set; ``member`` is the start of its digest.
+    """``gram, member, size`` for the prefix of every distinct set; ``member`` is the start of its digest.
 
     A task emits a set once, so many copies of a text weigh no more than one per task.
     """
@@ -162,13 +174,14 @@ def prefixes(docs: DataFrame, n: int, percent: int, frequency: np.ndarray) -> Da
         hashes = WordHashes()
         seen: set[int] = set()
         grams: list[np.ndarray] = []
-        members: list[int] = []
+        members: list[tuple[int, int]] = []
         held = 0
 
         def rows() -> pa.RecordBatch:
-            repeated = np.repeat(np.array(members, np.int64), [len(g) for g in grams])
+            names, sizes = np.repeat(np.array(members, np.int64), [len(g) for g in grams], axis=0).T
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(grams).view(np.int64)), pa.array(repeated)], ["gram", "member"]
+                [pa.array(np.concatenate(grams).view(np.int64)), pa.array(names), pa.array(sizes.astype(np.int32))],
+                ["gram", "member", "size"],
             )
 
         for batch in batches:
@@ -181,7 +194,7 @@ def prefixes(docs: DataFrame, n: int, percent: int, frequency: np.ndarray) -> Da
                     seen.clear()
                 seen.add(member)
                 grams.append(rare_first(shingles, shared.value, prefix_length(len(shingles), percent)))
-                members.append(member)
+                members.append((member, len(shingles)))
                 held += len(grams[-1])
                 if held > 200_000:
                     yield rows()
@@ -189,82 +202,93 @@ def prefixes(docs: DataFrame, n: int, percent: int, frequency: np.ndarray) -> Da
         if grams:
             yield rows()
 
-    return docs.select("text").mapInArrow(emit, "gram long, member long")
+    return docs.select("text").mapInArrow(emit, "gram long, member long, size int")
+
+
+def blocks_of(grams: DataFrame, percent: int) -> DataFrame:
+    """``member, block``: the blocks in which a set may meet a linked one.
+
+    The sets that share an n-gram are put in order of size and divided wherever
+    the next one is too large to link with the one before.  What remains
+    together is a block, named by its smallest member.
+    """
+    by_size = Window.partitionBy("gram").orderBy("size", "member")
+    before = F.lag("size").over(by_size)
+    apart = F.when(before * 100 < F.col("size") * percent, 1).otherwise(0)
+    run = Window.partitionBy("gram", "run")
+    return (
+        grams.withColumn("apart", apart)
+        .withColumn("run", F.sum("apart").over(by_size))
+        .select("member", F.min("member").over(run).alias("block"), F.max("member").over(run).alias("last"))
+        .where("block < last")
+        .select("member", "block")
+        .distinct()
+    )
 
 
 class PrefixTree:
-    """Sets in one order, with shared beginnings stored once.
+    """Sets as paths of runs, with shared beginnings stored once, searched branch by branch.
 
-    An edge is a run of n-grams that always occur together.  A node knows the
-    range of set sizes below it and, as long as they are all of one component,
-    a member of it.
+    The paths are put in lexical order; each adds a *branch* of the runs in which
+    it departs from the path before.  ``weight`` counts the n-grams of each run.
     """
 
-    __slots__ = ("children", "ends", "longest", "member", "shortest")
-
-    def __init__(self) -> None:
-        self.children: dict[int, tuple[int, PrefixTree]] = {}
-        self.ends: list[int] = []
-        self.longest, self.shortest = 0, 1 << 62
-        self.member: int | None = None
-
-
-class Block:
-    """A prefix tree that links every set it is given to the sets already in it."""
-
-    def __init__(self, members: int, percent: int):
-        self.root = PrefixTree()
-        self.percent = percent
-        self.parent = list(range(members))
-        self.links: list[tuple[int, int]] = []
-
-    def top(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def insert(self, path: list[tuple[int, int]], size: int, i: int) -> None:
-        node = self.root
-        steps = [(None, 0), *path]
-        for run, weight in steps:
-            if run is not None:
-                node = node.children.setdefault(run, (weight, PrefixTree()))[1]
-            new = node.longest == 0
-            node.longest, node.shortest = max(node.longest, size), min(node.shortest, size)
-            if new:
-                node.member = i
-            elif node.member is not None and self.top(node.member) != self.top(i):
-                node.member = None
-        node.ends.append(i)
-
-    def link(self, path: list[tuple[int, int]], size: int, i: int) -> None:
-        """Link set ``i`` to what it resembles, passing by what is in its component already."""
-        percent = self.percent
-        place = {run: k for k, (run, _) in enumerate(path)}
-        left = [0] * (len(path) + 1)  # n-grams of the set from each place on
-        for k in range(len(path) - 1, -1, -1):
-            left[k] = left[k + 1] + path[k][1]
-        pending = [(self.root, 0, 0, 0)]  # node, n-grams shared so far, n-grams above it, next place in the path
-        while pending:
-            node, shared, depth, at = pending.pop()
-            if node.member is not None and self.top(node.member) == self.top(i):
-                continue
-            possible = shared + min(left[at], node.longest - depth)
-            if (100 + percent) * possible < percent * (size + node.shortest):
-                continue
-            for j in node.ends:
-                if (100 + percent) * shared >= percent * (size + depth) and self.top(i) != self.top(j):
-                    self.parent[self.top(j)] = self.top(i)
-                    self.links.append((i, j))
-            shared_child = []
-            for run, (weight, child) in node.children.items():
-                k = place.get(run)
-                if k is None:
-                    pending.append((child, shared, depth + weight, at))
-                else:
-                    shared_child.append((child, shared + weight, depth + weight, k + 1))
-            pending += shared_child  # looked at first
+    def __init__(self, paths: list[np.ndarray], weight: np.ndarray):
+        self.weight = weight
+        self.order = sorted(range(len(paths)), key=lambda i: paths[i].tolist())
+        runs, starts, ends, parents, owner, levels = [], [], [], [], [], []
+        nodes = np.zeros(0, np.int64)  # of the path before, by depth
+        before = np.zeros(0, np.int64)
+        size = 0
+        for branch, i in enumerate(self.order):
+            path = paths[i]
+            common = min(len(path), len(before))
+            differs = np.flatnonzero(path[:common] != before[:common])
+            common = int(differs[0]) if len(differs) else common
+            parent = int(nodes[common - 1]) if common else -1
+            parents.append(parent)
+            levels.append(levels[owner[parent]] + 1 if parent >= 0 else 0)
+            runs.append(path[common:])
+            starts.append(size)
+            nodes = np.concatenate([nodes[:common], np.arange(size, size + len(path) - common)])
+            owner += [branch] * (len(path) - common)
+            size += len(path) - common
+            ends.append(size)
+            before = path
+        self.runs = np.concatenate(runs)
+        self.starts, self.ends, self.parents = map(np.array, (starts, ends, parents))
+        self.above = np.where(self.parents >= 0, np.array(owner)[self.parents], -1)
+        self.levels = [np.flatnonzero(np.array(levels) == k) for k in range(max(levels) + 1)]
+        # N-grams above each branch, and of the longest set that begins with it or departs from it.
+        self.depth = np.zeros(len(paths), np.int64)
+        total = np.concatenate([[0], np.cumsum(weight[self.runs])])
+        for level in self.levels[1:]:
+            up = self.above[level]
+            self.depth[level] = self.depth[up] + total[self.parents[level] + 1] - total[self.starts[up]]
+        self.sizes = self.depth + total[self.ends] - total[self.starts]
+        self.longest = self.sizes.copy()
+        for level in reversed(self.levels[1:]):
+            np.maximum.at(self.longest, self.above[level], self.longest[level])
+
+    def linked(self, path: np.ndarray, percent: int) -> np.ndarray:
+        """Numbers of the sets whose similarity to the set of this path reaches ``percent``."""
+        own = np.zeros(len(self.weight), np.int64)
+        own[path] = self.weight[path]
+        size = int(own.sum())
+        upto = np.concatenate([[0], np.cumsum(own[self.runs])])
+        shared = np.zeros(len(self.order), np.int64)  # above each branch
+        alive = np.zeros(len(self.order), bool)
+        for k, level in enumerate(self.levels):
+            if k:
+                up = self.above[level]
+                level, up = level[alive[up]], up[alive[up]]
+                shared[level] = shared[up] + upto[self.parents[level] + 1] - upto[self.starts[up]]
+            have, depth = shared[level], self.depth[level]
+            possible = have + np.minimum(size - have, self.longest[level] - depth)
+            alive[level] = 100 * possible >= percent * (size + depth - have)
+        overlap = shared + upto[self.ends] - upto[self.starts]
+        hits = np.flatnonzero(alive & ((100 + percent) * overlap >= percent * (size + self.sizes)))
+        return np.array(self.order)[hits]
 
 
 def new_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -291,13 +315,17 @@ def new_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     weight = weight[order]
     pairs = np.unique(owner * len(runs) + np.repeat(place[run], holders))
     bounds = np.searchsorted(pairs, np.arange(len(sets) + 1) * len(runs))
-    block = Block(len(sets), percent)
-    for i in sorted(range(len(sets)), key=lambda i: -sizes[i]):
-        own = pairs[bounds[i] : bounds[i + 1]] - i * len(runs)
-        path = list(zip(own.tolist(), weight[own].tolist(), strict=True))
-        block.link(path, sizes[i], i)
-        block.insert(path, sizes[i], i)
-    return block.links
+    paths = [pairs[bounds[i] : bounds[i + 1]] - i * len(runs) for i in range(len(sets))]
+    tree = PrefixTree(paths, weight)
+    component, links = np.arange(len(sets)), []
+    for i, path in enumerate(paths):
+        hits = tree.linked(path, percent)
+        _, one_of_each = np.unique(component[hits], return_index=True)
+        for j in hits[one_of_each].tolist():
+            if component[j] != component[i]:
+                links.append((i, j))
+                component[component == component[j]] = component[i]
+    return links
 
 
 def block_links(members: DataFrame, n: int, percent: int) -> DataFrame:
@@ -356,14 +384,7 @@ def similar_groups(
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     summaries, sketch = set_summaries(docs, n)
     frequency = frequency_classes(sketch)
-    grams = prefixes(docs, n, percent, frequency)
-    gram = Window.partitionBy("gram")
-    homes = checkpointed(
-        grams.select("member", F.min("member").over(gram).alias("block"), F.max("member").over(gram).alias("last"))
-        .where("block < last")
-        .select("member", "block")
-        .distinct()
-    )
+    homes = checkpointed(blocks_of(prefixes(docs, n, percent, frequency), percent))
     classes = checkpointed(summaries.where("size > 0").groupBy("digest").agg(F.min("id").alias("least")))
     member = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long")
     parts = homes.groupBy(F.col("block").alias("of")).agg(F.ceil(F.count("*") / block_sets).cast("int").alias("parts"))
@@ -377,8 +398,12 @@ def similar_groups(
         F.struct("block", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")).alias("block"),
     )
     wanted = classes.join(placed, member == F.col("of")).select(F.col("least").alias("wanted"), "block")
+    wanted = checkpointed(wanted)
+    # Only documents that are in some block are shuffled (a Bloom filter of fixed size finds them).
+    ids = repeat_filter(wanted.select(F.col("wanted").alias("digest")), FILTER_BITS, least=1)
+    _, candidates = split_by_filter(docs.withColumn("digest", F.col("id")), ids, FILTER_BITS)
     blocks = (
-        docs.join(wanted, F.col("id") == F.col("wanted"))
+        candidates.join(wanted, F.col("id") == F.col("wanted"))
         .select(F.xxhash64("block").alias("block"), "id", "text")
         .repartition("block")
         .sortWithinPartitions("block")
