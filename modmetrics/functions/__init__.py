@@ -5,6 +5,7 @@ from modmetrics.functions.json import (
     first_present,
     json_path,
     json_string_array,
+    require_string_arrays,
     nested_matches,
     other_rule_flag,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "is_iso_second",
     "json_path",
     "json_string_array",
+    "require_string_arrays",
     "local_date",
     "minutes_between",
     "month_text",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modmetrics.config import FILTER_SOURCE
@@ -32,13 +32,25 @@ def _col(c: Column | str) -> Column:
 def json_string_array(text: Column | str, strict: bool = True) -> Column:
     """Parse JSON text into ``array<string>``.
 
-    ``strict=True`` fails the query on text that is not JSON or not an array,
-    which stops a daily run on corrupt input; ``strict=False`` gives NULL.
-    NULL text and the JSON literal ``null`` give NULL either way.
+    Text that is not a JSON array of strings (malformed, another kind of value,
+    or an array with numbers or objects in it) fails the query with
+    ``strict=True`` and gives NULL with ``strict=False``.  NULL text gives NULL.
     """
-    if strict:
-        return F.variant_get(F.parse_json(_col(text)), "$", STRING_ARRAY)
-    return F.try_variant_get(F.try_parse_json(_col(text)), "$", STRING_ARRAY)
+    parsed = F.try_parse_json(_col(text))
+    is_array = F.coalesce(F.schema_of_variant(parsed).isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(False))
+    array = F.when(is_array, F.try_variant_get(parsed, "$", STRING_ARRAY))
+    if not strict:
+        return array
+    message = F.concat(F.lit("not a JSON array of strings: "), F.substring(_col(text), 1, 100))
+    return F.when(_col(text).isNull() | is_array, array).otherwise(F.raise_error(message).cast(STRING_ARRAY))
+
+
+def require_string_arrays(rows: DataFrame, column: str) -> None:
+    """Fail if any row's text is not a JSON array of strings, whatever later filters would skip."""
+    bad = rows.where(F.col(column).isNotNull() & json_string_array(column, strict=False).isNull())
+    example = bad.select(F.substring(column, 1, 100)).first()
+    if example is not None:
+        raise ValueError(f"{column} is not a JSON array of strings: {example[0]!r}")
 
 
 def json_path(text: Column | str, path: str) -> Column:

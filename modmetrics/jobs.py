@@ -17,12 +17,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from modmetrics import config, operators, streaming
 from modmetrics.plans import activity, audits, catalog, dashboard, facts, model, overlap, refresh, reviews, scores
 from modmetrics.sources.scan import EventLogs
 from modmetrics.sources.scan import scan_day as _scan_day
 from modmetrics.sources.scan import scan_trailing_days as _scan_trailing_days
+from modmetrics.sources.tables import replace_load_days
 
 
 def _logs(spark: SparkSession, root: str) -> EventLogs:
@@ -112,8 +112,8 @@ def hit_facts_lenient(
     d = config.run_date(spark, run_date)
     decisions, dequeued, _ = _inputs(spark, root)
     out = _out(spark, out_root, "hit_facts")
-    facts.malformed_triggers(decisions, [d]).write.mode("overwrite").partitionBy("year", "month", "day").parquet(
-        f"{out}/hit_facts_quarantine"
+    replace_load_days(
+        facts.malformed_triggers(decisions, [d]), f"{out}/hit_facts_quarantine", [d - dt.timedelta(days=1), d]
     )
     table = refresh.Warehouse(spark, out).table("hit_facts")
     table.replace_days(facts.hit_facts(decisions, dequeued, d, strict=False), [d])
@@ -282,9 +282,9 @@ def input_validation(
     for name, rows in tagged.items():
         cols = [c for c in rows.columns if c not in ("reason", "_n", "_copies")]
         clean = rows.where(F.col("reason") == "valid").select(*cols)
-        bad = audits.expand_copies(rows.where(~F.col("reason").isin("valid", "duplicate")))
-        clean.write.mode("overwrite").partitionBy("year", "month", "day").parquet(f"{out}/clean/{name}")
-        bad.write.mode("overwrite").partitionBy("year", "month", "day").parquet(f"{out}/quarantine/{name}")
+        bad = audits.expand_copies(rows.where(F.col("reason") != "valid"))
+        replace_load_days(clean, f"{out}/clean/{name}", [d])
+        replace_load_days(bad, f"{out}/quarantine/{name}", [d])
     return audits.input_validation_counts(tagged)
 
 
@@ -480,6 +480,11 @@ def filter_overlap_jaccard(spark: SparkSession, root: str, run_date: dt.date | s
     return overlap.filter_overlap_jaccard(_logs(spark, root).read_decisions(spark), config.run_date(spark, run_date))
 
 
+def approx_distinct_ads_per_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct ads per filter and load day over the whole log."""
+    return activity.approx_distinct_ads_per_filter(_logs(spark, root).read_decisions(spark))
+
+
 def approx_filter_overlap(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
     """Similar filter pairs by MinHash LSH over their weekly ad sets."""
     return overlap.approx_filter_overlap(_logs(spark, root).read_decisions(spark), config.run_date(spark, run_date))

@@ -137,15 +137,31 @@ def daily_trigger_trend_7d(decisions: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("local_date", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))))
     )
-    dense = grid.join(daily, ["site_code", "filter_id", "local_date"], "left").withColumn(
-        "hits", F.coalesce("hits", F.lit(0)).cast("bigint")
-    )
+    g, d = grid.alias("g"), daily.alias("d")
+    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"d.{c}")) for c in ("site_code", "filter_id", "local_date")]
+    dense = g.join(d, same, "left").select("g.*", F.coalesce("d.hits", F.lit(0)).cast("bigint").alias("hits"))
     w = Window.partitionBy("site_code", "filter_id").orderBy("local_date").rowsBetween(-6, 0)
     return dense.select(
         "site_code", "filter_id", "local_date", "hits", (F.sum("hits").over(w) / F.lit(7.0)).alias("avg_7d")
     )
 
 
+def approx_distinct_ads_per_filter(decisions: DataFrame, error: float = 0.015) -> DataFrame:
+    """Estimated number of distinct ads each filter matched per load day, within a few ``error``.
+
+    Sketches are merged map-side, so a busy filter sends a few kilobytes per task.
+    """
+    rows = decisions.where((F.col("source") == FILTER_SOURCE) & F.col("ad_id").isNotNull() & F.col("site_code").isNotNull())
+    tokens = rows.select(
+        "year", "month", "day", "ad_id", "site_code", F.explode(json_string_array("matches", strict=False)).alias("token")
+    ).withColumn("filter_id", token_field("token", 1))
+    return (
+        tokens.where(F.col("filter_id").isNotNull())
+        .groupBy("filter_id", "year", "month", "day")
+        .agg(F.approx_count_distinct(F.struct("ad_id", "site_code"), error).cast("double").alias("ads_estimate"))
+    )
+
+
 def trigger_volume_anomalies(decisions: DataFrame, history: int = 14, threshold: float = 3.0) -> DataFrame:
     """Sites whose daily filter-trigger count departs from the previous ``history`` days by > ``threshold`` sd."""
     rows = filter_rows(decisions).select("site_code", load_date().alias("load_date"))

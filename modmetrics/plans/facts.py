@@ -26,6 +26,7 @@ from modmetrics.functions import (
     day_text,
     hour_text,
     json_string_array,
+    require_string_arrays,
     local_date,
     minutes_between,
     month_text,
@@ -88,7 +89,10 @@ def filter_triggers(decisions: DataFrame, run_date: dt.date | str, strict: bool
     received time cut to whole seconds, ``trigger_local`` its wall clock on the
     site's zone (NULL for unknown sites).
     """
-    return triggers_of(scan_trailing_days(decisions, run_date, 1), strict)
+    rows = scan_trailing_days(decisions, run_date, 1)
+    if strict:
+        require_string_arrays(rows.where(F.col("source") == FILTER_SOURCE), "matches")
+    return triggers_of(rows, strict)
 
 
 def reviews_of(dequeued: DataFrame) -> DataFrame:
@@ -201,7 +205,10 @@ def hit_facts_for_dates(
     result equals running :func:`hit_facts` for every date separately; the
     rows of date ``R`` are exactly those with partition ``R``.
     """
-    triggers = triggers_of(run_dates_of(decisions, run_dates), strict)
+    tagged = run_dates_of(decisions, run_dates)
+    if strict:
+        require_string_arrays(tagged.where(F.col("source") == FILTER_SOURCE), "matches")
+    triggers = triggers_of(tagged, strict)
     reviews = reviews_of(run_dates_of(dequeued, run_dates))
     return hit_facts_from(triggers, reviews)
 

@@ -37,7 +37,7 @@ from modmetrics.config import as_date, days_between
 from modmetrics.plans.dashboard import decision_counts, fp_samples
 from modmetrics.plans.facts import hit_facts_for_dates
 from modmetrics.plans.scores import redundancy_score_for_days
-from modmetrics.schemas import OUTPUTS, REFRESH_REPORT
+from modmetrics.schemas import OUTPUTS, PARTITION_COLUMNS, REFRESH_REPORT
 from modmetrics.sources.scan import EventLogs
 from modmetrics.sources.tables import DayTable, TableLock
 
@@ -92,16 +92,27 @@ def write_fp_snapshot(
     wh: Warehouse,
     run_date: dt.date,
     purge: Callable[[Sequence[dt.date], dt.date], list[dt.date]] = purge_datewise,
-) -> None:
-    """Sample the stored facts of ``D-2..D``, purge old snapshot partitions, append."""
+    unstored: DataFrame | None = None,
+) -> list[dt.date]:
+    """Sample the facts of ``D-2..D``, purge old snapshot partitions, append.
+
+    ``unstored`` holds facts of days that the fact table is not to keep; they are
+    sampled in place of what the table has for their days.  Returns the dates of
+    the partitions written.
+    """
     samples_table = wh.table("fp_samples")
     facts = wh.table("hit_facts").read(sample_window(run_date))
+    if unstored is not None:
+        facts = facts.join(unstored.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
+        facts = facts.unionByName(wh.table("hit_facts").conform(unstored))
     # Materialise the new samples before anything is removed.
     staging = samples_table.stage(fp_samples(facts))
     staged = DayTable(wh.spark, staging, OUTPUTS["fp_samples"]).read()
     samples_table.purge(purge(samples_table.partitions(), run_date))
     samples_table.append(staged, sort_by=["site_code", "filter_id", "filter_version"])
+    written = DayTable(wh.spark, staging, OUTPUTS["fp_samples"]).partitions()
     samples_table.drop_staging(staging)
+    return written
 
 
 def report(wh: Warehouse, written: dict[str, Sequence[dt.date]]) -> DataFrame:
@@ -115,6 +126,7 @@ def report(wh: Warehouse, written: dict[str, Sequence[dt.date]]) -> DataFrame:
 def _steps(spark: SparkSession, logs: EventLogs, wh: Warehouse, d: dt.date) -> list[Callable[[], None]]:
     decisions, dequeued, verdicts = logs.read_decisions(spark), logs.read_dequeued(spark), logs.read_verdicts(spark)
     facts_t, score_t, counts_t = wh.table("hit_facts"), wh.table("redundancy_score"), wh.table("decision_counts")
+    # Each step returns the snapshot partitions it wrote, if any.
     return [
         lambda: facts_t.replace_days(hit_facts_for_dates(decisions, dequeued, [d]), [d]),
         lambda: score_t.replace_days(redundancy_score_for_days(decisions, verdicts, [d]), [d]),
@@ -123,6 +135,19 @@ def _steps(spark: SparkSession, logs: EventLogs, wh: Warehouse, d: dt.date) -> l
     ]
 
 
+def lock_tables(wh: Warehouse, run_id: str, take_over: bool = False) -> list[TableLock]:
+    """Locks on all output tables, or none and an error if another run holds one."""
+    locks: list[TableLock] = []
+    try:
+        for name in TABLES:
+            locks.append(TableLock(wh.spark, wh.table(name).path, run_id, take_over=take_over).__enter__())
+    except RuntimeError:
+        for lock in locks:
+            lock.release()
+        raise
+    return locks
+
+
 def daily_refresh(
     spark: SparkSession,
     logs: EventLogs,
@@ -142,24 +167,18 @@ def daily_refresh(
     wh.create_all()
     run_id = uuid.uuid4().hex
     steps = _steps(spark, logs, wh, d)
-    locks: list[TableLock] = []
-    try:
-        for name in TABLES:
-            locks.append(TableLock(spark, wh.table(name).path, run_id, take_over=restart).__enter__())
-    except RuntimeError:
-        for lock in locks:
-            lock.release()
-        raise
+    locks = lock_tables(wh, run_id, take_over=restart)
+    sampled: list[dt.date] = []
     # A step that fails leaves the locks in place, marking the partial run.
     for i, step in enumerate(steps):
         if stop_after is not None and i >= stop_after:
             return report(wh, {})
-        step()
+        sampled = step() or []
     for lock in locks:
         lock.release()
     return report(
         wh,
-        {"hit_facts": [d], "redundancy_score": [d], "decision_counts": [d], "fp_samples": sample_window(d)},
+        {"hit_facts": [d], "redundancy_score": [d], "decision_counts": [d], "fp_samples": sampled},
     )
 
 
@@ -184,14 +203,17 @@ def backfill_range(
     wh = Warehouse(spark, root)
     wh.create_all()
     decisions, dequeued, verdicts = logs.read_decisions(spark), logs.read_dequeued(spark), logs.read_verdicts(spark)
+    locks = lock_tables(wh, uuid.uuid4().hex)
     facts_t = wh.table("hit_facts")
     facts_t.replace_days(hit_facts_for_dates(decisions, dequeued, dates), dates)
     wh.table("redundancy_score").replace_days(redundancy_score_for_days(decisions, verdicts, dates), dates)
     wh.table("decision_counts").replace_days(decision_counts(facts_t.read(dates)), dates)
     missing = [d for d in sample_window(e) if d not in dates]
-    if missing:
-        facts_t.replace_days(hit_facts_for_dates(decisions, dequeued, missing), missing)
-    write_fp_snapshot(wh, e)
+    # The snapshot also samples days before the range; their stored facts stay as they are.
+    before = hit_facts_for_dates(decisions, dequeued, missing) if missing else None
+    write_fp_snapshot(wh, e, unstored=before)
+    for lock in locks:
+        lock.release()
     return report(wh, {"hit_facts": dates, "redundancy_score": dates, "decision_counts": dates})
 
 

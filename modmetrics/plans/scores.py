@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modmetrics.config import FILTER_SOURCE, SCORER_FLAG_TYPES, SCORER_SOURCE, as_date
-from modmetrics.functions import json_string_array, nested_matches, other_rule_flag
+from modmetrics.functions import json_string_array, nested_matches, other_rule_flag, require_string_arrays
 from modmetrics.functions.json import STRING_ARRAY
 from modmetrics.operators import explode_tokens
 from modmetrics.operators.groups import all_not_null
@@ -52,6 +52,8 @@ def direct_hits(verdicts: DataFrame, days, strict: bool = True) -> DataFrame:
     any verdict of the group names another rule engine in ``rules``.
     """
     v = verdicts.where(on_load_days(_days(days)) & (F.col("source") == FILTER_SOURCE))
+    if strict:
+        require_string_arrays(v, "matches")
     groups = v.groupBy(
         *KEY, json_string_array("matches", strict=strict).alias("filters"), *PARTITION_COLUMNS
     ).agg(F.max(other_rule_flag("rules")).alias("other_rule"))

@@ -21,9 +21,6 @@ from pyspark.sql import types as T
 from modmetrics.config import as_date, days_between
 from modmetrics.schemas import DECISIONS, DEQUEUED, VERDICTS
 
-# Above this many dates a range test replaces the list of equalities.
-_MAX_LISTED_DAYS = 62
-
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -70,25 +67,19 @@ def load_date() -> Column:
     return F.concat_ws("-", F.col("year"), F.col("month"), F.col("day")).try_cast("date")
 
 
-def _one_day(d: dt.date) -> Column:
-    return (
-        (F.col("year") == f"{d.year:04d}")
-        & (F.col("month") == f"{d.month:02d}")
-        & (F.col("day") == f"{d.day:02d}")
-    )
-
-
 def on_load_days(dates: Iterable[dt.date | str]) -> Column:
     """Predicate selecting rows loaded on any of ``dates``."""
     days = sorted({as_date(d) for d in dates})
     if not days:
         return F.lit(False)
-    if len(days) <= _MAX_LISTED_DAYS:
-        return reduce(lambda a, b: a | b, [_one_day(d) for d in days])
-    years = sorted({f"{d.year:04d}" for d in days})
-    contiguous = (days[-1] - days[0]).days + 1 == len(days)
-    in_days = load_date().between(days[0], days[-1]) if contiguous else load_date().isin(*days)
-    return F.col("year").isin(*years) & in_days
+    months: dict[tuple[int, int], list[str]] = {}
+    for d in days:
+        months.setdefault((d.year, d.month), []).append(f"{d.day:02d}")
+    parts = [
+        (F.col("year") == f"{year:04d}") & (F.col("month") == f"{month:02d}") & F.col("day").isin(*listed)
+        for (year, month), listed in months.items()
+    ]
+    return reduce(lambda a, b: a | b, parts)
 
 
 def scan_day(df: DataFrame, day: dt.date | str) -> DataFrame:

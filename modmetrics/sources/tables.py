@@ -226,10 +226,13 @@ class DayTable:
         out.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(self.path)
 
     def purge(self, days: Iterable[dt.date]) -> None:
-        """Empty the partitions ``days`` (those holding rows)."""
-        for d in sorted(set(days)):
-            if self._has_files(d):
-                self._overwrite_leaf(self._empty(), d)
+        """Empty the partitions ``days``; those emptied before are left alone."""
+        wanted = sorted(set(days))
+        if not wanted:
+            return
+        filled = self.read(wanted).select(*PARTITION_COLUMNS).distinct().collect()
+        for r in sorted(filled):
+            self._overwrite_leaf(self._empty(), dt.date(int(r["year"]), int(r["month"]), int(r["day"])))
 
     def stage(self, df: DataFrame) -> str:
         """Write rows once to a hidden staging folder of this run and return it."""
@@ -258,3 +261,9 @@ class DayTable:
                 F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
             )
         )
+
+
+def replace_load_days(df: DataFrame, path: str, days: Iterable[dt.date]) -> None:
+    """Write the rows of each load day to its own partition under ``path``; other days stay."""
+    for d in days:
+        df.where(on_load_days([d])).drop(*PARTITION_COLUMNS).write.mode("overwrite").parquet(f"{path}/{_leaf(d)}")

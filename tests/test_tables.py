@@ -138,4 +138,31 @@ def test_input_validation_stores_clean_and_quarantined_rows(spark, odd, tmp_path
         clean = spark.read.parquet(f"{out}/clean/{name}").count()
         bad = spark.read.parquet(f"{out}/quarantine/{name}").count()
         assert clean == counts.get((name, "valid"), 0)
-        assert bad == sum(n for (t, reason), n in counts.items() if t == name and reason not in ("valid", "duplicate"))
+        assert bad == sum(n for (t, reason), n in counts.items() if t == name and reason != "valid")
+
+
+def test_a_second_validation_day_keeps_the_first(spark, odd, tmp_path):
+    from modmetrics import jobs
+
+    out = str(tmp_path / "validation")
+    for day in ("2024-03-30", "2024-03-31"):
+        jobs.input_validation(spark, odd, day, out_root=out)
+        jobs.hit_facts_lenient(spark, odd, day, out_root=out)
+    for path in ("clean/decisions", "quarantine/decisions"):
+        days = {r["day"] for r in spark.read.parquet(f"{out}/{path}").select("day").distinct().collect()}
+        assert days == {30, 31}
+
+
+def test_one_day_backfill_leaves_other_days_alone(spark, sf0001, tmp_path):
+    logs, out, day = EventLogs.at(spark, sf0001), str(tmp_path / "wh"), dt.date(2024, 3, 31)
+    refresh.backfill_range(spark, logs, out, day, day)
+    wh = refresh.Warehouse(spark, out)
+    assert wh.table("hit_facts").partitions() == [day]
+    assert wh.table("fp_samples").read().select("day").distinct().count() == 3
+
+
+def test_refresh_reports_only_what_it_wrote(spark, logs_root, tmp_path):
+    report = _report(refresh.daily_refresh(spark, EventLogs.at(spark, logs_root), str(tmp_path / "wh"), fx.RUN_DATE))
+    assert [r[:4] for r in report] == [
+        (name, "2022", "03", "27") for name in ("decision_counts", "fp_samples", "hit_facts", "redundancy_score")
+    ]
