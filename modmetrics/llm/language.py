@@ -33,7 +33,7 @@ def word_features(word: str, size: int) -> list[int]:
     marked = f"<{core}>"
     parts = [f"={core}"]
     parts += [f"^{core[:n]}" for n in (1, 2, 3)] + [f"${core[-n:]}" for n in (1, 2, 3)]
-    parts += [marked[i : i + 2] for i in range(len(marked) - 1)] + [marked[i : i + 3] for i in range(len(marked) - 2)]
+    parts += [marked[i : i + 3] for i in range(len(marked) - 2)]
     return [crc32(p.encode("utf-8", "replace")) % size for p in parts]
 
 
@@ -85,7 +85,7 @@ class LanguageModel:
     transitions: np.ndarray  # language x language
 
 
-def fit(texts: list[str], labels: list[str], size: int = 1 << 16, rounds: int = 40, rate: float = 0.15) -> LanguageModel:
+def fit(texts: list[str], labels: list[str], size: int = 1 << 16, rounds: int = 25, rate: float = 0.15) -> LanguageModel:
     """A model of the labelled texts, by gradient steps on the conditional likelihood (Adam)."""
     languages = sorted(set(labels))
     number: dict[str, int] = {}
@@ -126,30 +126,38 @@ def fit(texts: list[str], labels: list[str], size: int = 1 << 16, rounds: int =
 
 
 class WordScores(dict):
-    """Row of each distinct word in a growing table of language scores; emptied at ``limit`` words."""
+    """Row of each distinct word in a table of language scores; emptied before it exceeds ``limit`` words."""
 
-    def __init__(self, model: LanguageModel, limit: int = 500_000):
+    def __init__(self, model: LanguageModel, limit: int = 1_000_000):
         super().__init__()
         self.model = model
-        self.table = np.zeros((limit + 1, len(model.languages) + 1), np.float32)
+        self.table = np.zeros((limit, len(model.languages) + 1), np.float32)
         self.limit = limit
 
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        features = word_features(word, len(self.model.weights))
-        scores = self.table[row]
-        scores[:] = 0
-        if features:
-            scores[:-1] = self.model.weights[features].sum(axis=0) / np.sqrt(len(features))
-            scores[-1] = 1  # has a letter
-        return row
+    def add(self, words: list[str]) -> None:
+        features = [word_features(w, len(self.model.weights)) for w in words]
+        counts = np.array([len(f) for f in features], dtype=np.int64)
+        rows = np.arange(len(self), len(self) + len(words))
+        self.update(zip(words, rows.tolist(), strict=True))
+        self.table[rows] = 0
+        known = counts > 0
+        if known.any():
+            flat = np.array([x for f in features for x in f], dtype=np.int64)
+            starts = (np.cumsum(counts) - counts)[known]
+            sums = np.add.reduceat(self.model.weights[flat], starts, axis=0)
+            self.table[rows[known], :-1] = sums / np.sqrt(counts[known])[:, None]
+            self.table[rows[known], -1] = 1  # has a letter
 
     def look_up(self, words: list[str]) -> np.ndarray:
         """Scores of the words, and as last column whether each has a letter."""
-        if len(self) + len(words) > self.limit:
-            self.clear()
         if len(words) > self.limit:
             return np.concatenate([self.look_up(words[i : i + self.limit]) for i in range(0, len(words), self.limit)])
+        distinct = set(words)
+        new = [w for w in distinct if w not in self]
+        if len(self) + len(new) > self.limit:
+            self.clear()
+            new = list(distinct)
+        self.add(new)
         return self.table[np.fromiter(map(self.__getitem__, words), np.int64, len(words))]
 
 
@@ -179,7 +187,7 @@ def training_sample(docs: DataFrame, per_language: int, id_col: str, text_col: s
 
 def learn_languages(
     docs: DataFrame,
-    per_language: int = 150,
+    per_language: int = 100,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
