@@ -8,11 +8,14 @@ gives small posting lists instead of all pairs:
    texts with the same set are one class from there on;
 2. an n-gram in the prefixes of several classes of similar size puts them into
    one block, so every linked pair meets in at least one block;
-3. a block stores its sets in a prefix tree and looks each one up in it:
+3. each block is divided by *profiles*, how many n-grams of a set fall in each of
+   some ranges: profiles that differ too much rule a link out, so only sets that may
+   have a partner go on and only their texts are shuffled;
+4. a block stores its sets in a prefix tree and looks each one up in it:
    overlaps are summed once per shared branch, and a branch is left with all
    that departs from it when the n-grams that remain cannot reach the threshold.
    A block returns only links that connect something new;
-4. the links are joined to components.
+5. the links are joined to components.
 
 Blocks above a set size are divided into parts that meet in pairs, each pair in
 a task of its own, so no block has to fit one task.
@@ -90,8 +93,19 @@ def rare_first(shingles: np.ndarray, frequency: np.ndarray, keep: int) -> np.nda
     return shingles[np.argpartition(key, keep - 1)[:keep]] if keep < len(key) else shingles
 
 
+def profile_of(shingles: np.ndarray) -> bytes:
+    """How many n-grams of a set fall in each range of hashes, 255 for more.
+
+    There are 16 to 1024 ranges, a power of two, with 8 to 16 n-grams in each where
+    that is possible: then unrelated sets of any size differ clearly.
+    """
+    bits = min(10, max(4, (len(shingles) // 8).bit_length() - 1))
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def set_summaries(docs: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """``id, size, digest`` of every document, and the sketch's ``slice, counts``, from one pass."""
+    """``id, size, digest, profile`` of every document, and the sketch's ``slice, counts``, from one pass."""
     id_type = docs.schema["id"].dataType.simpleString()
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,34 +118,34 @@ def set_summaries(docs: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
                 np.add(counts, np.bincount(np.concatenate(pending), minlength=COUNTERS).astype(np.uint32), out=counts)
             pending, held = [], 0
 
-        def rows(ids: pa.Array, sizes: list, digests: list, slices: list, sums: list) -> pa.RecordBatch:
-            arrays = [ids, pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(slices, pa.int32())]
-            return pa.RecordBatch.from_arrays(
-                [*arrays, pa.array(sums, pa.binary())], ["id", "size", "digest", "slice", "counts"]
-            )
+        def rows(ids: pa.Array, sizes: list, digests: list, profiles: list, slices: list, sums: list) -> pa.RecordBatch:
+            kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.binary()]
+            arrays = [pa.array(c, k) for c, k in zip((sizes, digests, profiles, slices, sums), kinds, strict=True)]
+            return pa.RecordBatch.from_arrays([ids, *arrays], ["id", "size", "digest", "profile", "slice", "counts"])
 
         for batch in batches:
             id_kind = batch.column(0).type
-            sizes, digests = [], []
+            sizes, digests, profiles = [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py() or "", n, hashes)
                 sizes.append(len(shingles))
                 digests.append(digest_of(shingles))
+                profiles.append(profile_of(shingles))
                 pending.append((shingles % np.uint64(COUNTERS)).astype(np.int64))
                 held += len(shingles)
                 if held > COUNTERS:
                     counted()
             nothing = [None] * len(sizes)
-            yield rows(batch.column(0), sizes, digests, nothing, nothing)
+            yield rows(batch.column(0), sizes, digests, profiles, nothing, nothing)
         counted()
         if counts.any():
             parts = [part.tobytes() for part in np.split(counts, SLICES)]
             nothing = [None] * SLICES
-            yield rows(pa.nulls(SLICES, id_kind), nothing, nothing, list(range(SLICES)), parts)
+            yield rows(pa.nulls(SLICES, id_kind), nothing, nothing, nothing, list(range(SLICES)), parts)
 
-    schema = f"id {id_type}, size long, digest binary, slice int, counts binary"
+    schema = f"id {id_type}, size long, digest binary, profile binary, slice int, counts binary"
     both = checkpointed(docs.select("id", "text").mapInArrow(summarise, schema))
-    return both.where("slice is null").select("id", "size", "digest"), both.where("slice is not null").select("slice", "counts")
+    return both.where("slice is null").select("id", "size", "digest", "profile"), both.where("slice is not null").select("slice", "counts")
 
 
 def frequency_classes(sketch: DataFrame) -> np.ndarray:
@@ -226,6 +240,99 @@ def blocks_of(grams: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def in_parts(members: DataFrame, most: int) -> DataFrame:
+    """``of, block, parts, room`` of ``member, block`` rows: the rooms in which the members of a block meet.
+
+    A block of up to ``most`` members is one room.  A larger one is divided into
+    parts, and every two parts meet in a room of their own.
+    """
+    parts = members.groupBy(F.col("block").alias("whole")).agg(F.ceil(F.count("*") / most).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("member"), "parts").cast("int")
+    placed = members.join(parts, F.col("block") == F.col("whole")).withColumn("part", part)
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))
+    )
+    return placed.withColumn("other", F.explode(others)).select(
+        F.col("member").alias("of"),
+        "block",
+        "parts",
+        F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other")).alias("room"),
+    )
+
+
+def possible_groups(sizes: np.ndarray, profiles: list[bytes], percent: int) -> list[list[int]]:
+    """Sets joined by profiles that do not rule out a link; sets without a partner are left out.
+
+    Two sets differ in at least as many n-grams as their profiles do, and linked
+    sets in no more than ``(100 - percent) / (100 + percent)`` of both sizes.
+    """
+    ranges = np.array([len(p) for p in profiles])
+    tables: dict[int, np.ndarray] = {}
+
+    def table(width: int) -> np.ndarray:
+        """Profiles of at least ``width`` ranges, with neighbouring ranges added up to that many."""
+        if width not in tables:
+            tables[width] = np.zeros((len(profiles), width), np.int32)
+            for i in np.flatnonzero(ranges >= width):
+                tables[width][i] = np.frombuffer(profiles[i], np.uint8).reshape(width, -1).sum(axis=1)
+        return tables[width]
+
+    groups, left = [], np.arange(len(sizes))
+    while len(left) > 1:
+        group, left = [int(left[0])], left[1:]
+        for i in group:  # grows meanwhile
+            fits = (100 * sizes[left] >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes[left])
+            if not fits.any():
+                continue
+            others = left[fits]
+            counts = table(min(ranges[i], ranges[others].min()))
+            apart = np.abs(counts[others] - counts[i]).sum(axis=1)
+            near = apart * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])
+            group += others[near].tolist()
+            fits[fits] = near
+            left = left[~fits]
+        if len(group) > 1:
+            groups.append(group)
+    return groups
+
+
+def divided_blocks(rooms: DataFrame, percent: int) -> DataFrame:
+    """``member, block`` of the sets that may have a partner, from ``room, block, parts, member, size, profile``.
+
+    Rows arrive sorted by room.  What holds together is a new block, named by its
+    smallest member; a block in parts keeps its name, as its rooms know only parts.
+    """
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+        found: list[tuple[int, int]] = []
+
+        def solved() -> None:
+            if len(held) > 1:
+                blocks, parts, members, sizes, profiles = zip(*held, strict=True)
+                for group in possible_groups(np.array(sizes, np.int64), profiles, percent):
+                    name = min(members[i] for i in group) if parts[0] == 1 else blocks[0]
+                    found.extend((members[i], name) for i in group)
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found, strict=True)], ["member", "block"])
+
+        for batch in batches:
+            for room, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if room != current:
+                    solved()
+                    current, held = room, []
+                held.append(row)
+            if found:
+                yield rows()
+                found.clear()
+        solved()
+        if found:
+            yield rows()
+
+    return rooms.mapInArrow(divide, "member long, block long").distinct()
+
+
 class PrefixTree:
     """Sets as paths of runs, with shared beginnings stored once, searched branch by branch.
 
@@ -385,26 +492,27 @@ def similar_groups(
     summaries, sketch = set_summaries(docs, n)
     frequency = frequency_classes(sketch)
     homes = checkpointed(blocks_of(prefixes(docs, n, percent, frequency), percent))
-    classes = checkpointed(summaries.where("size > 0").groupBy("digest").agg(F.min("id").alias("least")))
+    classes = checkpointed(
+        summaries.where("size > 0").groupBy("digest", "size").agg(F.min("id").alias("least"), F.first("profile").alias("profile"))
+    )
     member = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long")
-    parts = homes.groupBy(F.col("block").alias("of")).agg(F.ceil(F.count("*") / block_sets).cast("int").alias("parts"))
-    placed = homes.join(parts, F.col("block") == F.col("of")).withColumn("part", F.pmod(F.xxhash64("member"), "parts").cast("int"))
-    # Large blocks: every two parts meet in a block of their own.
-    meets = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))
+    rooms = (
+        classes.join(in_parts(homes, block_sets), member == F.col("of"))
+        .select("room", "block", "parts", F.col("of").alias("member"), "size", "profile")
+        .repartition("room")
+        .sortWithinPartitions("room")
     )
-    placed = placed.select("member", "block", "part", F.explode(meets).alias("other")).select(
-        F.col("member").alias("of"),
-        F.struct("block", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")).alias("block"),
+    homes = checkpointed(divided_blocks(rooms, percent))
+    wanted = classes.join(in_parts(homes, block_sets), member == F.col("of")).select(
+        F.col("least").alias("wanted"), F.col("room").alias("block")
     )
-    wanted = classes.join(placed, member == F.col("of")).select(F.col("least").alias("wanted"), "block")
     wanted = checkpointed(wanted)
     # Only documents that are in some block are shuffled (a Bloom filter of fixed size finds them).
     ids = repeat_filter(wanted.select(F.col("wanted").alias("digest")), FILTER_BITS, least=1)
     _, candidates = split_by_filter(docs.withColumn("digest", F.col("id")), ids, FILTER_BITS)
     blocks = (
         candidates.join(wanted, F.col("id") == F.col("wanted"))
-        .select(F.xxhash64("block").alias("block"), "id", "text")
+        .select("block", "id", "text")
         .repartition("block")
         .sortWithinPartitions("block")
     )

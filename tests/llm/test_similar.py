@@ -3,7 +3,9 @@ from __future__ import annotations
 import random
 import re
 
-from modmetrics.llm.similar import drop_near_copies, similar_groups
+import numpy as np
+
+from modmetrics.llm.similar import drop_near_copies, possible_groups, profile_of, similar_groups
 
 
 def sets_of(rows, n):
@@ -61,6 +63,25 @@ def test_divided_blocks_lose_no_link(spark):
     assert got == brute_force(docs.collect(), 4, 85)
 
 
+def test_profiles_keep_linked_sets_together():
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in (1, 5, 40, 126, 130, 600, 1030, 9000, 70_000):
+        first = rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2)
+        sets.append(np.unique(first))
+        for share in (0.0, 0.05, 0.1, 0.15, 0.5):
+            changed = np.concatenate([first[int(size * share) :], rng.integers(0, 1 << 63, int(size * share / 2), np.uint64)])
+            sets.append(np.unique(changed))
+    groups = possible_groups(np.array([len(s) for s in sets]), [profile_of(s) for s in sets], 85)
+    home = {i: number for number, group in enumerate(groups) for i in group}
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)):
+                assert home[i] == home[j]
+    unrelated = [np.unique(rng.integers(0, 1 << 63, 5000, np.uint64) * np.uint64(2)) for _ in range(20)]
+    assert possible_groups(np.array([len(s) for s in unrelated]), [profile_of(s) for s in unrelated], 85) == []
+
+
 def test_odd_rows(odd_documents):
     rows = {r["doc_id"]: r for r in similar_groups(odd_documents).collect()}
     assert (rows[3]["n_shingles"], rows[3]["component_id"], rows[4]["component_id"]) == (0, 3, 4)
