@@ -9,10 +9,8 @@ probabilities; a document gets the language with the largest share of its words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +19,60 @@ from pyspark.sql import functions as F
 
 #: Words of one chain; longer texts are several chains.
 CHAIN = 64
-EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
+#: Letters of a word that count; the rest of longer strings adds nothing about a language.
+LETTERS = 64
 
 
-def word_features(word: str, size: int) -> list[int]:
-    """Hashed affixes, letter n-grams and the word itself; none for words without letters."""
-    core = EDGES.sub("", word.lower())
-    if not core:
-        return []
-    core = core[:64]  # the features of longer strings add nothing about a language
-    marked = f"<{core}>"
-    parts = [f"={core}"]
-    parts += [f"^{core[:n]}" for n in (1, 2, 3)] + [f"${core[-n:]}" for n in (1, 2, 3)]
-    parts += [marked[i : i + 3] for i in range(len(marked) - 2)]
-    return [crc32(p.encode("utf-8", "replace")) % size for p in parts]
+def scattered(first: np.ndarray, second: np.ndarray, third: np.ndarray, kind: int) -> np.ndarray:
+    """A 64-bit number for every three characters and kind of feature."""
+    x = (first << np.uint64(42)) ^ (second << np.uint64(21)) ^ third
+    x = (x + np.uint64(kind)) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(31))
+
+
+def word_features(words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of all words, one word after the other, and how many each has.
+
+    A word has its first and last one to three letters, itself and its letter
+    trigrams, all in lower case and without what surrounds the letters; a word
+    without letters has none.
+    """
+    codes = np.frombuffer("\n".join(words).lower().encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    counts = np.zeros(len(words), np.int64)
+    letter = np.zeros(int(codes.max(initial=0)) + 1, bool)
+    letter[[c for c in np.flatnonzero(np.bincount(codes)).tolist() if chr(c).isalnum() and not chr(c).isdecimal()]] = True
+    at = np.flatnonzero(letter[codes])
+    if not len(at):
+        return np.zeros(0, np.int64), counts
+    word = np.cumsum(codes == ord("\n"))[at]
+    begins = np.flatnonzero(np.diff(word, prepend=-1))
+    first, last = at[begins], at[np.append(begins[1:], len(at)) - 1]
+    last = np.minimum(last, first + LETTERS - 1)
+    length = last - first + 1
+    counts[word[begins]] = length + 7
+
+    start = np.cumsum(length) - length
+    place = np.arange(length.sum()) - np.repeat(start, length)
+    here = codes[np.repeat(first, length) + place].astype(np.uint64)
+    before, after = np.roll(here, 1), np.roll(here, -1)
+    before[start], after[start + length - 1] = ord("<"), ord(">")
+    none = np.zeros(len(first), np.uint64)
+    head = [np.where(length > i, codes[np.minimum(first + i, last)], 0).astype(np.uint64) for i in range(3)]
+    tail = [np.where(length > i, codes[np.maximum(last - i, first)], 0).astype(np.uint64) for i in range(3)]
+    whole = np.add.reduceat(scattered(here, place.astype(np.uint64), np.zeros_like(here), 1), start)
+    affixes = [whole]
+    for kind, (a, b, c) in ((2, head), (3, tail)):
+        affixes += [scattered(a, none, none, kind), scattered(a, b, none, kind), scattered(a, b, c, kind)]
+
+    flat = np.empty(len(here) + 7 * len(first), np.uint64)
+    trigrams = np.ones(len(flat), bool)
+    begin = start + 7 * np.arange(len(first))
+    for i, feature in enumerate(affixes):
+        flat[begin + i] = feature
+        trigrams[begin + i] = False
+    flat[trigrams] = scattered(before, here, after, 4)
+    return (flat % np.uint64(size)).astype(np.int64), counts
 
 
 def chains_of(lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,25 +95,30 @@ def forward_backward(
     All chains advance together; ``sizes`` must not increase, so the chains that
     still run are the first ones.
     """
-    potential = np.exp(emissions - emissions.max(axis=1, keepdims=True))
-    step = np.exp(transitions)
+    running = [int((sizes > t).sum()) for t in range(int(sizes.max(initial=0)))]
+    # Word t of all chains that have one, then word t + 1: every step reads and writes one slice.
+    order = np.concatenate([starts[:0], *(starts[:n] + t for t, n in enumerate(running))])
+    bounds = np.cumsum([0, *running])
+    potential = np.exp(emissions - emissions.max(axis=1, keepdims=True))[order]
+    step, ones = np.exp(transitions), np.ones((len(transitions), 1))
     forward = np.empty_like(potential)
-    running = [int((sizes > t).sum()) for t in range(int(sizes.max(initial=0)) + 1)]
-    for t in range(len(running) - 1):
-        at = starts[: running[t]] + t
-        now = potential[at] if t == 0 else (forward[at - 1] @ step) * potential[at]
-        forward[at] = now / now.sum(axis=1, keepdims=True)
+    for t, n in enumerate(running):
+        now = potential[bounds[t] : bounds[t + 1]]
+        if t:
+            now = (forward[bounds[t - 1] : bounds[t - 1] + n] @ step) * now
+        forward[bounds[t] : bounds[t + 1]] = now / (now @ ones)
     backward = np.ones_like(potential)
     moves = np.zeros_like(step)
-    for t in range(len(running) - 3, -1, -1):
-        at = starts[: running[t + 1]] + t
-        ahead = potential[at + 1] * backward[at + 1]
+    for t in range(len(running) - 2, -1, -1):
+        at, after = slice(bounds[t], bounds[t] + running[t + 1]), slice(bounds[t + 1], bounds[t + 2])
+        ahead = potential[after] * backward[after]
         now = ahead @ step.T
-        scale = (forward[at] * now).sum(axis=1, keepdims=True)
-        moves += step * ((forward[at] / scale).T @ ahead)
-        backward[at] = now / now.sum(axis=1, keepdims=True)
+        moves += step * ((forward[at] / ((forward[at] * now) @ ones)).T @ ahead)
+        backward[at] = now / (now @ ones)
     both = forward * backward
-    return both / both.sum(axis=1, keepdims=True), moves
+    marginals = np.empty_like(potential)
+    marginals[order] = both / (both @ ones)
+    return marginals, moves
 
 
 @dataclass
@@ -96,10 +139,9 @@ def fit(texts: list[str], labels: list[str], size: int = 1 << 16, rounds: int =
         lengths.append(len(found))
         truth += [languages.index(label)] * len(found)
     at, target = np.array(words, dtype=np.int64), np.array(truth, dtype=np.int64)
-    features = [word_features(w, size) for w in number]
-    flat = np.array([f for fs in features for f in fs], dtype=np.int64)
-    owner = np.repeat(np.arange(len(features)), [len(fs) for fs in features])
-    share = 1 / np.sqrt(np.maximum(np.bincount(owner, minlength=len(features)), 1))
+    flat, counts = word_features(list(number), size)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    share = 1 / np.sqrt(np.maximum(counts, 1))
     starts, sizes = chains_of(lengths)
     k = len(languages)
     weights, transitions = np.zeros((size, k)), np.zeros((k, k))
@@ -110,11 +152,11 @@ def fit(texts: list[str], labels: list[str], size: int = 1 << 16, rounds: int =
     moments = [np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(transitions), np.zeros_like(transitions)]
     for turn in range(1, rounds + 1 if len(at) else 1):
         scores = np.stack(
-            [np.bincount(owner, weights[flat, j] * share[owner], minlength=len(features)) for j in range(k)], axis=1
+            [np.bincount(owner, weights[flat, j] * share[owner], minlength=len(counts)) for j in range(k)], axis=1
         )
         marginals, moves = forward_backward(scores[at], transitions, starts, sizes)
         marginals[np.arange(len(at)), target] -= 1
-        per_word = np.stack([np.bincount(at, marginals[:, j], minlength=len(features)) for j in range(k)], axis=1)
+        per_word = np.stack([np.bincount(at, marginals[:, j], minlength=len(counts)) for j in range(k)], axis=1)
         slope = np.stack(
             [np.bincount(flat, per_word[owner, j] * share[owner], minlength=size) for j in range(k)], axis=1
         )
@@ -135,14 +177,12 @@ class WordScores(dict):
         self.limit = limit
 
     def add(self, words: list[str]) -> None:
-        features = [word_features(w, len(self.model.weights)) for w in words]
-        counts = np.array([len(f) for f in features], dtype=np.int64)
+        flat, counts = word_features(words, len(self.model.weights))
         rows = np.arange(len(self), len(self) + len(words))
         self.update(zip(words, rows.tolist(), strict=True))
         self.table[rows] = 0
         known = counts > 0
         if known.any():
-            flat = np.array([x for f in features for x in f], dtype=np.int64)
             starts = (np.cumsum(counts) - counts)[known]
             sums = np.add.reduceat(self.model.weights[flat], starts, axis=0)
             self.table[rows[known], :-1] = sums / np.sqrt(counts[known])[:, None]
