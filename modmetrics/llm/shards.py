@@ -131,7 +131,8 @@ def write_training_order(
         return pd.Series(feistel(number.to_numpy(), size, key))
 
     placed = (
-        sequences.join(starts, F.col("task") == F.col("of"))
+        # One row of two numbers for each task that packed: a few MB for a million tasks.
+        sequences.join(F.broadcast(starts), F.col("task") == F.col("of"))
         .withColumn("slot", slot_of(F.col("start") + F.col("number")))
         .withColumn("shard", F.floor(F.col("slot") / shard_records))
     )
