@@ -424,7 +424,21 @@ def repeat_offender_ads(spark: SparkSession, root: str) -> DataFrame:
 
 def auto_reject_counts_by_hour(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
     """Ads each filter version auto-rejected on local day D, by site and hour."""
-    return reviews.auto_reject_counts_by_hour(_facts(spark, root, [config.run_date(spark, run_date)]))
+    return reviews.auto_reject_counts_by_hour(_logs(spark, root).read_decisions(spark), config.run_date(spark, run_date))
+
+
+def auto_reject_reversals(spark: SparkSession, root: str) -> DataFrame:
+    """How often moderators later accept what a filter rejected on its own, over the whole logs."""
+    decisions, dequeued, _ = _inputs(spark, root)
+    return reviews.auto_reject_reversals(decisions, dequeued)
+
+
+def filter_switch_off_impact(
+    spark: SparkSession, root: str, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
+    """Reviews saved and rejected ads lost if a filter were switched off, over a range of local days."""
+    s, e = config.date_range(spark, start, end)
+    return reviews.filter_switch_off_impact(_facts(spark, root, config.days_between(s, e)))
 
 
 def filter_edit_ratio(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:

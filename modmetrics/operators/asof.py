@@ -51,7 +51,7 @@ def asof_join(
     right_order: Sequence[str] = (),
     strict: bool = True,
     direction: str = "backward",
-    bucket_seconds: int = 60,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Pair each left row with the nearest right row of the same key in time.
 
@@ -139,7 +139,7 @@ def asof_join_backward(
     right_time: str,
     right_order: Sequence[str] = (),
     strict: bool = True,
-    bucket_seconds: int = 60,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Latest right row before each left row (see :func:`asof_join`)."""
     return asof_join(left, right, on, left_time, right_time, right_order, strict, "backward", bucket_seconds)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modmetrics.config import FILTER_SOURCE, as_date, checkpointed
@@ -98,40 +98,48 @@ def minhash_signatures(fa: DataFrame, num_hashes: int) -> DataFrame:
     return sig.select("filter_id", F.array(*[F.col(f"h{s}") for s in range(num_hashes)]).alias("sig"))
 
 
+def least_hashes(fa: DataFrame, k: int) -> DataFrame:
+    """The ``k`` least hashes of each filter's ads: a uniform sample that two filters draw alike."""
+    order = Window.partitionBy("filter_id").orderBy("hash")
+    ranked = fa.select("filter_id", F.xxhash64(*KEY).alias("hash")).withColumn("n", F.row_number().over(order))
+    return ranked.where(F.col("n") <= k).groupBy("filter_id").agg(F.collect_set("hash").alias("least"))
+
+
 def approx_filter_overlap(
     decisions: DataFrame,
     run_date,
     days: int = 7,
-    num_hashes: int = 256,
-    bands: int = 64,
+    num_hashes: int = 255,
+    bands: int = 85,
+    sample: int = 1024,
     report_threshold: float = 0.5,
 ) -> DataFrame:
     """Similar filter pairs by MinHash with banded LSH, without comparing every pair.
 
-    Filters whose signatures agree on a whole band become candidates; the
-    estimate is the share of agreeing signature positions and pairs estimated
-    at ``report_threshold`` or more are reported.  With 256 hashes in 64 bands
-    a pair at Jaccard 0.6 is a candidate with probability above 0.9998 and the
-    estimate's standard error is at most 0.032.
+    Filters whose signatures agree on a whole band become candidates: with three
+    hashes in each of 85 bands a pair at Jaccard 0.6 is missed once in a billion.
+    A candidate's overlap is estimated from the ``sample`` least hashes of both
+    ad sets together; the standard error is at most 0.016, and sets that are
+    smaller than the sample are compared exactly.  Pairs estimated at
+    ``report_threshold`` or more are reported.
     """
     rows = num_hashes // bands
-    sig = minhash_signatures(filter_ads(decisions, run_date, days), num_hashes)
-    banded = sig.select(
+    fa = checkpointed(filter_ads(decisions, run_date, days))
+    banded = minhash_signatures(fa, num_hashes).select(
         "filter_id",
-        "sig",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))
         ).alias("band", "bucket"),
     )
-    a = banded.select(F.col("filter_id").alias("filter_a"), F.col("sig").alias("sig_a"), "band", "bucket")
-    b = banded.select(F.col("filter_id").alias("filter_b"), F.col("sig").alias("sig_b"), "band", "bucket")
-    cand = a.join(b, ["band", "bucket"]).where(F.col("filter_a") < F.col("filter_b")).select(
-        "filter_a", "filter_b", "sig_a", "sig_b"
-    ).dropDuplicates(["filter_a", "filter_b"])
-    agree = F.aggregate(
-        F.zip_with("sig_a", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
-    )
-    est = cand.select("filter_a", "filter_b", (agree / F.lit(float(num_hashes))).alias("jaccard_estimate"))
+    a = banded.withColumnRenamed("filter_id", "filter_a")
+    b = banded.withColumnRenamed("filter_id", "filter_b")
+    pairs = a.join(b, ["band", "bucket"]).where(F.col("filter_a") < F.col("filter_b")).select("filter_a", "filter_b").distinct()
+    least = checkpointed(least_hashes(fa, sample))
+    both = pairs.join(least.toDF("filter_a", "least_a"), "filter_a").join(least.toDF("filter_b", "least_b"), "filter_b")
+    drawn = F.slice(F.array_sort(F.array_union("least_a", "least_b")), 1, sample)
+    both = both.withColumn("drawn", drawn)
+    shared = F.size(F.array_intersect(F.array_intersect("drawn", "least_a"), F.col("least_b")))
+    est = both.select("filter_a", "filter_b", (shared / F.size("drawn")).alias("jaccard_estimate"))
     return est.where(F.col("jaccard_estimate") >= report_threshold)
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from modmetrics.config import FILTER_SOURCE, KNOWN_SITES, MODERATED_DECISIONS, REVIEW_DECISIONS, as_date
 from modmetrics.functions import local_date, received_utc, wall_micros
+from modmetrics.functions.tokens import token_field
 from modmetrics.operators import asof_join
-from modmetrics.plans.facts import filter_triggers, moderator_reviews, reviews_of, triggers_of
+from modmetrics.operators.groups import all_not_null, explode_tokens
+from modmetrics.plans.facts import auto_rejects, filter_triggers, moderator_reviews, reviews_of, triggers_of
 from modmetrics.sources.scan import on_load_days
 
 HOUR_MICROS = 3_600_000_000
@@ -192,35 +194,56 @@ def review_queue_backlog_hourly(decisions: DataFrame, dequeued: DataFrame, run_d
 def ad_moderation_sessions(decisions: DataFrame, dequeued: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions of each ad: triggers and reviews split by quiet gaps over ``gap_minutes``.
 
-    Sessionised without a per-ad window over all its events: each event finds
-    the previous event of its ad with an as-of join (a gap over the limit makes
-    it a session start), then each event finds its latest session start with a
-    second as-of join.  Both are skew-safe, so a very active ad is no hotspot.
+    Events are dealt once, by ad and hour, so a very active ad spreads over many
+    tasks; repeats are dropped and runs of events without a gap are formed inside
+    each hour.  Runs of neighbouring hours are then joined where no gap lies between
+    them.  An ad has few runs an hour however many events it has.
     """
-    trig = decisions.where(F.col("source") == FILTER_SOURCE).distinct().select(
-        "ad_id", "site_code", received_utc("received").alias("t"), F.lit(1).alias("is_trigger"),
-        F.lit(None).cast("string").alias("review"),
+    trig = decisions.where(F.col("source") == FILTER_SOURCE).select(
+        "ad_id", "site_code", received_utc("received").alias("t"), F.lit(None).cast("string").alias("review"),
+        F.struct(*decisions.columns).alias("trigger"), F.lit(None).cast(dequeued.schema).alias("reviewed"),
     )
-    rev = dequeued.distinct().select(
+    rev = dequeued.select(
         F.col("ad_id").cast("string").alias("ad_id"), "site_code", F.col("received_ts").alias("t"),
-        F.lit(0).alias("is_trigger"), F.col("decision").alias("review"),
-    )
-    events = trig.unionByName(rev).where(
-        F.col("ad_id").isNotNull() & F.col("site_code").isNotNull() & F.col("t").isNotNull()
+        F.col("decision").alias("review"),
+        F.lit(None).cast(decisions.schema).alias("trigger"), F.struct(*dequeued.columns).alias("reviewed"),
     )
     key = ["ad_id", "site_code"]
-    instants = events.select(*key, "t").distinct()
-    prev = asof_join(instants, instants.withColumnRenamed("t", "prev_t"), key, "t", "prev_t")
-    gap = F.lit(gap_minutes * 60_000_000)
-    continued = prev.where(wall_micros("t") - wall_micros("prev_t") <= gap).select(*key, "t")
-    starts = instants.join(continued, [*key, "t"], "left_anti").withColumnRenamed("t", "session_start")
-    tagged = asof_join(events, starts, key, "t", "session_start", strict=False)
-    last_review = F.max(F.when(F.col("is_trigger") == 0, F.struct("t", "review")))
-    return tagged.groupBy(*key, "session_start").agg(
-        F.max("t").alias("session_end"),
-        F.sum("is_trigger").cast("bigint").alias("triggers"),
-        F.sum(1 - F.col("is_trigger")).cast("bigint").alias("reviews"),
-        last_review.getField("review").alias("last_review"),
+    events = (
+        trig.unionByName(rev)
+        .where(F.col("ad_id").isNotNull() & F.col("site_code").isNotNull() & F.col("t").isNotNull())
+        .withColumn("hour", F.floor(wall_micros("t") / HOUR_MICROS))
+        .repartition(*key, "hour")
+        .distinct()
+    )
+    last_review = F.max(F.when(F.col("reviewed").isNotNull(), F.struct("t", "review"))).alias("last_review")
+    instants = events.groupBy(*key, "hour", "t").agg(
+        F.count("trigger").alias("triggers"), F.count("reviewed").alias("reviews"), last_review
+    )
+
+    def run_start(first: Column, last: Column, order: Window) -> Column:
+        """Start of the run that a row belongs to: the latest one not close to the row before."""
+        before = F.lag(last).over(order)
+        apart = before.isNull() | (wall_micros(first) - wall_micros(before) > gap_minutes * 60_000_000)
+        return F.when(apart, first)
+
+    def joined(rows: DataFrame, by: list[str], first: str, last: str, name: str) -> DataFrame:
+        order = Window.partitionBy(*by).orderBy(first)
+        return (
+            rows.withColumn("_start", run_start(F.col(first), F.col(last), order))
+            .withColumn(name, F.max("_start").over(order))
+            .groupBy(*by, name)
+            .agg(
+                F.max(last).alias("session_end"),
+                F.sum("triggers").alias("triggers"),
+                F.sum("reviews").alias("reviews"),
+                F.max("last_review").alias("last_review"),
+            )
+        )
+
+    runs = joined(instants, [*key, "hour"], "t", "t", "run_start")
+    return joined(runs, key, "run_start", "session_end", "session_start").withColumn(
+        "last_review", F.col("last_review.review")
     )
 
 
@@ -238,9 +261,10 @@ def repeat_offender_ads(dequeued: DataFrame, min_days: int = 3) -> DataFrame:
     return agg.where(F.col("reject_days") >= min_days)
 
 
-def auto_reject_counts_by_hour(facts: DataFrame) -> DataFrame:
-    """Ads and hits each filter version auto-rejected, by site and local hour."""
-    return facts.where(F.col("moderator_decision") == "autoreject").groupBy(
+def auto_reject_counts_by_hour(decisions: DataFrame, run_date) -> DataFrame:
+    """Ads and hits each filter version auto-rejected on local day D, by site and local hour."""
+    rejected = auto_rejects(filter_triggers(decisions, run_date), run_date)
+    return explode_tokens(rejected, "filters", ["ad_id", "site_code", "hours"]).groupBy(
         "site_code", "filter_id", "filter_version", "hours"
     ).agg(
         F.count_distinct("ad_id").cast("bigint").alias("ads"),
@@ -248,6 +272,68 @@ def auto_reject_counts_by_hour(facts: DataFrame) -> DataFrame:
     )
 
 
+def auto_reject_reversals(decisions: DataFrame, dequeued: DataFrame) -> DataFrame:
+    """How often the next review of an auto-rejected ad accepts it, per site and filter version.
+
+    An auto-reject is answered by the earliest later review of its ad, however late.
+    A filter version named twice by one auto-reject counts once.
+    """
+    key = ["ad_id", "site_code"]
+    rejects = (
+        triggers_of(decisions, strict=False)
+        .where((F.col("filter_decision") == "reject") & all_not_null([*key, "trigger_utc"]))
+        .select(*key, "trigger_utc", "matches", "filters")
+        .distinct()
+    )
+    answers = reviews_of(dequeued).groupBy(*key, "review_utc").agg(F.min("moderator_decision").alias("answer"))
+    answered = asof_join(rejects, answers, key, "trigger_utc", "review_utc", direction="forward")
+    both = rejects.select("site_code", "filters", F.lit(None).cast("string").alias("answer")).unionByName(
+        answered.select("site_code", "filters", "answer")
+    )
+    version = F.transform(
+        "filters", lambda t: F.struct(token_field(t, 1).alias("filter_id"), token_field(t, 2).alias("filter_version"))
+    )
+    counts = (
+        both.select("site_code", "answer", F.explode(F.array_distinct(version)).alias("version"))
+        .groupBy("site_code", "version.filter_id", "version.filter_version")
+        .agg(
+            _n(F.col("answer").isNull()).alias("auto_rejects"),
+            _n(F.col("answer").isNotNull()).alias("reviewed"),
+            _n(F.col("answer") == "accept").alias("reversed"),
+        )
+    )
+    return counts.withColumn("reversed_share", F.try_divide("reversed", "reviewed"))
+
+
+def filter_switch_off_impact(facts: DataFrame) -> DataFrame:
+    """What switching each filter off would save and lose, per site.
+
+    ``reviews_saved`` are reviews that no other filter asked for; ``rejected_ads_lost``
+    are ads whose every rejection rests on this filter alone.  Facts without an ad or
+    a filter id are ignored.
+    """
+    facts = facts.where(all_not_null(["ad_id", "filter_id"]))
+    event = [
+        "ad_id", "site_code", "moderator_decision", "trigger_timestamp", "moderator_decision_timestamp", "filter_legacy",
+    ]
+    # Both sets hold filter ids, so the filter catalogue bounds them.
+    filters = F.collect_set("filter_id").alias("filters")
+    events = facts.where(F.col("moderator_decision").isin(*REVIEW_DECISIONS)).groupBy(*event).agg(filters)
+    ads = facts.where(F.col("moderator_decision").isin("reject", "autoreject")).groupBy("ad_id", "site_code").agg(filters)
+
+    def per_filter(rows: DataFrame, is_review: int) -> DataFrame:
+        alone = F.size("filters") == 1
+        return rows.select("site_code", F.explode("filters").alias("filter_id"), alone.alias("alone"), F.lit(is_review).alias("is_review"))
+
+    review = F.col("is_review") == 1
+    return per_filter(events, 1).unionByName(per_filter(ads, 0)).groupBy("site_code", "filter_id").agg(
+        _n(review).alias("reviews"),
+        _n(review & F.col("alone")).alias("reviews_saved"),
+        _n(~review).alias("rejected_ads"),
+        _n(~review & F.col("alone")).alias("rejected_ads_lost"),
+    )
+
+
 def filter_edit_ratio(facts: DataFrame) -> DataFrame:
     """Share of reviews after each filter version's trigger that were edits (and rejects)."""
     reviewed = facts.where(F.col("moderator_decision").isin(*REVIEW_DECISIONS))

@@ -8,9 +8,8 @@ repeated output.
 from modmetrics.streaming.jobs import (
     auto_reject_alerts,
     hit_facts_stream,
-    latest_versions,
     trigger_counts_hourly,
     verdict_dedup,
 )
 
-__all__ = ["auto_reject_alerts", "hit_facts_stream", "latest_versions", "trigger_counts_hourly", "verdict_dedup"]
+__all__ = ["auto_reject_alerts", "hit_facts_stream", "trigger_counts_hourly", "verdict_dedup"]
