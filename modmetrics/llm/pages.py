@@ -27,11 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements that never hold text of a page.
-UNSEEN = "script style noscript template svg iframe object select textarea title math canvas"
+#: Elements that hold no text of a page between their tags.
+UNSEEN = frozenset("noscript template svg object select canvas".split())
+#: The same for elements in which no tag counts but their own end.
+RAW_ENDS = {t: re.compile(rf"</{t}\s*>", re.IGNORECASE) for t in "script style title textarea iframe".split()}
+#: Without their end, these take up the rest of the page.
+CODE = frozenset(("script", "style"))
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(UNSEEN.split()) + r")\b[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW_ENDS) + r")(?=[\s/>])[^>]*>"
+    r"|<(/?)([a-z][a-z0-9:._-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -39,8 +43,12 @@ WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    "math semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+    "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtext munder munderover".split()
 )
+#: Parts of a formula that are set apart from what is before them.
+APART = frozenset("mtr mlabeledtr mtd annotation annotation-xml".split())
 #: Elements that end an open one of the same group when they begin.
 CLOSES = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS_PARAGRAPH = frozenset(
@@ -82,6 +90,44 @@ def name_words(attributes: str) -> list[str]:
     return [w for w in found if w in KNOWN]
 
 
+def markup(html: str) -> list[tuple[int, int, re.Match | None]]:
+    """Start and end of all markup in turn, and its match if it is a tag that counts.
+
+    An unseen element is one piece from its start tag to its own end tag.  If
+    that is missing, only the start tag is left out, not the text after it.
+    """
+    found: list[tuple[int, int, re.Match | None]] = []
+    opened: dict[str, list[int]] = {tag: [] for tag in UNSEEN}
+    endless: set[str] = set()
+    at = 0
+    while m := MARKUP.search(html, at):
+        at = m.end()
+        if m[1] and not m[0].endswith("/>"):
+            raw = m[1].lower()
+            end = None if raw in endless else RAW_ENDS[raw].search(html, at)
+            if end:
+                at = end.end()
+            elif raw in CODE:
+                at = len(html)
+            else:
+                endless.add(raw)
+        tag = m[3].lower() if m[3] else None
+        start = m.start()
+        if tag in UNSEEN:
+            if not m[2]:
+                if not m[4].endswith("/"):
+                    opened[tag].append(len(found))
+            elif opened[tag]:
+                first = opened[tag].pop()
+                start = found[first][0]
+                del found[first:]
+                for places in opened.values():
+                    while places and places[-1] >= first:
+                        places.pop()
+        found.append((start, at, m if tag and tag not in UNSEEN else None))
+    return found
+
+
 def parse(html: str) -> Block:
     """The tree of block elements.  Unclosed and stray tags are tolerated."""
     root = Block("body", [], 0)
@@ -98,17 +144,17 @@ def parse(html: str) -> Block:
             if links:
                 stack[-1].link_chars += len(text)
 
-    for m in MARKUP.finditer(html):
-        add(html[at : m.start()])
-        at = m.end()
-        if m[3] is None:
+    for start, end, m in markup(html):
+        add(html[at:start])
+        at = end
+        if m is None:
             continue
         tag = m[3].lower()
         if tag in INLINE:
             if tag == "a":
                 links = 0 if m[2] else 1
             continue
-        if tag in VOID:
+        if tag in VOID or tag in APART:
             add("\n")
             continue
         if tag in ("html", "head", "body"):
@@ -391,7 +437,8 @@ def extract_main_text(
     """The article of every page: ``page_id, url, text, n_chars``, a row for each input row.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and comments are left out.  Character references are decoded; white space
+    and comments are left out, as is what stands in for drawings, frames and
+    embedded objects.  Formulas keep their text.  Character references are decoded; white space
     inside a block becomes one space, and blocks are joined by one.  The whole
     page is read and nothing is cut.  A null or empty page gives an empty text.
     Only the three named columns are read, so other names cannot clash.

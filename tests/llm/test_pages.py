@@ -37,6 +37,29 @@ def test_other_blocks_are_left_out_wherever_they_are(trees):
     assert main_texts([page], trees) == [f"Title {TALK}& bold {TALK}".strip()]
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<svg-icon></svg-icon>", ""),
+        ("<title-bar>Part one</title-bar>", "Part one"),
+        ("<template-card></template-card><script-note></script-note>", ""),
+        *((f"<{tag}>", "") for tag in ("object", "canvas", "svg", "math", "select", "iframe", "textarea")),
+        ("<svg><svg><text>a</text></svg><text>b</text></svg>", ""),
+        ("<object><svg></object>", ""),
+        ("<script>'<p>no</p>'</script><STYLE >p {}</style >", ""),
+        ("<math><mi>x</mi><mo>=</mo><mn>1</mn></math>", "x=1"),
+    ],
+)
+def test_text_after_embedded_elements_is_kept(trees, markup, text):
+    page = f"<article><p>{TALK}{markup} {TALK}</p><p>{TALK}<svg><text>label</text></svg></p></article>"
+    assert main_texts([page], trees) == [" ".join(f"{TALK}{text} {TALK}{TALK}".split())]
+
+
+def test_many_unclosed_elements(trees):
+    page = "<article>" + "<p>word<svg><iframe><title>" * 20_000
+    assert main_texts([page], trees)[0].count("word") == 20_000
+
+
 def test_odd_pages(spark, trees):
     assert main_texts(["", "<", "<p", "</p></div>", "<!-- open", "<script>x"], trees)[0] == ""
     rows = [(1, None, None), (2, "u", ""), (None, "u", "<p>x"), (4, "u", "<div>" * 3000 + "deep" + "</div>" * 3000)]
