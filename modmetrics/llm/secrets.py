@@ -87,10 +87,12 @@ def linked_spans(spans: DataFrame, scope: int) -> DataFrame:
     """The weak spans of ``doc, start, end, kind`` rows that have a complement within ``scope`` characters.
 
     Positions are divided into buckets as wide as the scope; a span looks for
-    its complement in its own bucket and the two beside it, so a document with
-    many matches is spread over many keys.
+    its complement in all buckets that it touches and the two beside them, so a
+    document with many matches is spread over many keys.  A span is returned
+    once for each of its buckets that has a complement.
     """
-    weak = spans.where(F.col("kind") >= len(BASE)).withColumn("bucket", F.floor(F.col("start") / scope))
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
+    weak = spans.where(F.col("kind") >= len(BASE)).withColumn("bucket", F.explode(F.sequence(first, last)))
     pairs = F.create_map(
         *[x for kind, others in COMPLEMENTS.items() for x in (F.lit(ORDER.index(kind)), F.array(*[F.lit(ORDER.index(o)) for o in others]))]
     )
@@ -99,9 +101,7 @@ def linked_spans(spans: DataFrame, scope: int) -> DataFrame:
         F.col("start").alias("from"),
         F.col("end").alias("to"),
         F.col("kind").alias("other"),
-        F.explode(
-            F.sequence(F.floor(F.col("start") / scope) - 1, F.floor(F.col("end") / scope) + 1)
-        ).alias("near"),
+        F.explode(F.sequence(first - 1, last + 1)).alias("near"),
     )
     close = (F.col("from") <= F.col("end") + scope) & (F.col("to") + scope >= F.col("start"))
     return weak.join(
