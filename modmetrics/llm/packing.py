@@ -2,8 +2,8 @@
 
 Every input partition is packed on its own, block by block, so nothing is
 shuffled and a task holds one block of tokens at most.  A block is packed by
-bin completion: take the longest piece left, list the fillings of its sequence
-that no other filling dominates, and branch over them, giving up a branch once
+bin completion: take the longest piece left, list the fullest sets of
+pieces that complete its sequence, and branch over them, giving up a branch once
 its waste rules out an improvement on the best packing so far.  Best-fit
 decreasing gives the first such packing.
 """
@@ -76,38 +76,53 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def undominated_fillings(count: np.ndarray, space: int, width: int) -> list[tuple[int, ...]]:
+def fullest_fillings(count: np.ndarray, space: int, width: int) -> list[tuple[int, ...]]:
     """Up to ``width`` sets of lengths that fit into ``space``, least waste first.
 
-    ``count[n]`` items of length ``n`` are left.  While more than two items fit,
-    the longest is taken; the rest is filled by the pairs (or single items) that
-    no longer single item or pair dominates: with a shorter first item, the
-    second has to grow.
+    ``count[n]`` items of length ``n`` are left.  For every length there is the
+    fullest set in which it is the shortest, found among all sums of the longer
+    items.  Longer lengths come first, so short items are left for later gaps,
+    and the search ends once ``width`` sets leave no waste.
     """
-    taken: list[int] = []
-    count = count.copy()
-    while True:
-        present = np.flatnonzero(count[: space + 1])
-        if not len(present) or present[0] * 3 > space:
-            break
-        longest = int(present[-1])
-        if space - longest < 2 * present[0]:
-            break
-        taken.append(longest)
-        count[longest] -= 1
-        space -= longest
+    present = np.flatnonzero(count[: space + 1])[::-1]
     if not len(present):
-        return [tuple(taken)]
-    # For each first item, the longest second one that still fits beside it.
-    rest = space - present
-    below = np.searchsorted(present, rest, side="right") - 1
-    second = np.where(below >= 0, present[below], 0)
-    same = (second == present) & (count[present] < 2)
-    second = np.where(same, np.where(below > 0, present[np.maximum(below - 1, 0)], 0), second)
-    second = np.where(second <= present, second, 0)  # each pair once, its longer item first
-    total = present + second
-    order = np.argsort(-total, kind="stable")[:width]
-    return [(*taken, int(present[i]), *([int(second[i])] if second[i] else [])) for i in order]
+        return [()]
+    rooms = 1 << space  # bit r is set if some of the items so far leave room r
+    steps: list[tuple[int, int]] = []  # each item's length and the rooms before it
+    ends: list[int] = []  # the last step of each length
+    full: list[tuple[int, int]] = []  # waste of each set and the step of its shortest item
+    for n, left in zip(present.tolist(), count[present].tolist(), strict=True):
+        for _ in range(min(left, space // n)):
+            before = rooms
+            steps.append((n, before))
+            rooms |= before >> n
+        ends.append(len(steps) - 1)
+        if before >> n & 1:
+            full.append((0, ends[-1]))
+            if len(full) == width:
+                break
+    else:
+        full = []
+        for end in ends:
+            n, before = steps[end]
+            fits = before >> n
+            waste = (fits & -fits).bit_length() - 1
+            # A set with room for the shortest item is never better than the same with it.
+            if waste < steps[-1][0] or end == ends[-1]:
+                full.append((waste, end))
+        full.sort()
+    fillings = []
+    for waste, step in full[:width]:
+        n = steps[step][0]
+        taken, room = [n], waste + n
+        while room < space:
+            step -= 1
+            n, before = steps[step]
+            if not before >> room & 1:
+                taken.append(n)
+                room += n
+        fillings.append(tuple(taken))
+    return fillings
 
 
 def bin_completion(lengths: list[int], capacity: int, nodes: int = 4000, width: int = 4) -> list[list[int]]:
@@ -131,7 +146,7 @@ def bin_completion(lengths: list[int], capacity: int, nodes: int = 4000, width:
         if len(branches) == len(path):
             longest = int(np.flatnonzero(count)[-1])
             count[longest] -= 1
-            fillings = undominated_fillings(count, capacity - longest, width)
+            fillings = fullest_fillings(count, capacity - longest, width)
             count[longest] += 1
             branches.append([(longest, *f) for f in reversed(fillings)])
         options = branches[-1]

@@ -28,6 +28,16 @@ def test_bin_completion_loses_nothing_and_never_does_worse():
     assert better
 
 
+def test_bin_completion_tries_all_pieces_of_a_sequence():
+    assert len(bin_completion([2096, 1500, 1496, 1098, 1000, 1000, 2], 4096)) == 2
+    rng = random.Random(2)
+    for _ in range(5):
+        # Full sequences, each cut at three places.
+        cuts = [sorted(rng.sample(range(1, 4096), 3)) for _ in range(100)]
+        lengths = [b - a for c in cuts for a, b in zip([0, *c], [*c, 4096])]
+        assert len(bin_completion(lengths, 4096)) <= 101
+
+
 def check_packing(rows, texts, tokenizer, capacity):
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
