@@ -19,10 +19,18 @@ from pyspark.sql import functions as F
 
 #: Words of one chain; longer texts are several chains.
 CHAIN = 64
-#: Letters of a word that count; the rest of longer strings adds nothing about a language.
+#: Characters of a word at most; longer runs, as in scripts without spaces, are several words.
 LETTERS = 64
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of characters other than white space, in pieces of ``LETTERS`` at most."""
+    runs = text.split()
+    if max(map(len, runs), default=0) <= LETTERS:
+        return runs
+    return [run[i : i + LETTERS] for run in runs for i in range(0, len(run), LETTERS)]
+
+
 def scattered(first: np.ndarray, second: np.ndarray, third: np.ndarray, kind: int) -> np.ndarray:
     """A 64-bit number for every three characters and kind of feature."""
     x = (first << np.uint64(42)) ^ (second << np.uint64(21)) ^ third
@@ -48,7 +56,6 @@ def word_features(words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     word = np.cumsum(codes == ord("\n"))[at]
     begins = np.flatnonzero(np.diff(word, prepend=-1))
     first, last = at[begins], at[np.append(begins[1:], len(at)) - 1]
-    last = np.minimum(last, first + LETTERS - 1)
     length = last - first + 1
     counts[word[begins]] = length + 7
 
@@ -134,7 +141,7 @@ def fit(texts: list[str], labels: list[str], size: int = 1 << 16, rounds: int =
     number: dict[str, int] = {}
     words, lengths, truth = [], [], []
     for text, label in zip(texts, labels, strict=True):
-        found = text.split()
+        found = words_of(text)
         words += [number.setdefault(w, len(number)) for w in found]
         lengths.append(len(found))
         truth += [languages.index(label)] * len(found)
@@ -205,7 +212,7 @@ def word_labels(texts: list[str], scores: WordScores) -> list[np.ndarray]:
     """For each text the label probabilities of its words with letters (words x languages)."""
     words, lengths = [], []
     for text in texts:
-        found = text.split()
+        found = words_of(text)
         words += found
         lengths.append(len(found))
     if not words or not scores.model.languages:

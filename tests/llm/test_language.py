@@ -33,6 +33,14 @@ def test_words_of_a_mixed_text_get_their_own_language():
     assert labels[:10, 1].mean() > 0.8 and labels[-8:, 0].mean() > 0.8
 
 
+def test_runs_without_spaces_count_by_their_length():
+    chinese, english = "委员会星期二开会讨论计划。会议很长，许多人发言。", "the committee met to discuss the plan"
+    model = fit([chinese, english] * 5, ["zh", "en"] * 5)
+    long_run, mixed = word_labels([chinese * 30, f"{english} {chinese * 30}"], WordScores(model))
+    assert len(long_run) == -(-len(chinese * 30) // 64)
+    assert mixed.mean(axis=0).argmax() == model.languages.index("zh")
+
+
 def test_odd_rows(odd_documents):
     model = learn_languages(odd_documents)
     rows = language_columns(odd_documents, model, columns=[F.col("doc_id")]).collect()
