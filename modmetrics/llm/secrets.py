@@ -26,7 +26,7 @@ WEAK = {
     "endpoint": r"(?:https?|s3|ftp|jdbc:[a-z]+)://[A-Za-z0-9._~:@%-]+",
 }
 #: What completes each weak kind.
-COMPLEMENTS = {"key": ["access", "endpoint"], "endpoint": ["access", "assign"]}
+COMPLEMENTS = {"key": ["access", "endpoint"], "endpoint": ["access", "assign", "key"]}
 ORDER = [*BASE, *WEAK]
 LEAST_VALUE = 8
 SPANS = "array<struct<start:int,kind:int,end:int>>"
