@@ -13,16 +13,13 @@ from modmetrics.config import fresh_dir
 from modmetrics.llm import exact, language, mixture, packing, similar
 from modmetrics.llm.queries import vocabulary
 
-#: Documents stay when their language is known and holds at least this share of their words.
-LEAST_SHARE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents mostly in one of the languages that the labelled documents teach."""
+    """Documents with words, whose language the labelled documents teach; mixed texts stay."""
     model = language.learn_languages(docs)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     labelled = language.language_columns(docs, model, columns=[row])
-    return labelled.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE)).select("row.*")
+    return labelled.where(F.col("lang_pred") != "und").select("row.*")
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
