@@ -191,10 +191,15 @@ def mixed_documents(
 ) -> DataFrame:
     """``docs`` with each row as often as the mix takes it; see :func:`mix_sources`.
 
-    All columns come back as they are.  Rows with a null id take no part.
+    All columns come back as they are.  A row without an id is known by its
+    text and source instead.
     """
-    mix = mix_sources(docs, weights, max_repeats, seed, id_col, text_col, source_col)
-    taken = mix.where("repeats > 0").groupBy(F.col(id_col).alias("_id")).agg(F.max("repeats").alias("_repeats"))
+    text, source = F.col(text_col), F.col(source_col)
+    # The second part is null beside an id and then does not change the shuffle.
+    key = F.struct(F.col(id_col).alias("id"), F.when(F.col(id_col).isNull(), F.xxhash64(text, source)).alias("content"))
+    keyed = docs.select(key.alias("key"), text.alias("text"), source.alias("source"))
+    mix = mix_sources(keyed, weights, max_repeats, seed, "key", "text", "source")
+    taken = mix.where("repeats > 0").groupBy(F.col("key").alias("_id")).agg(F.max("repeats").alias("_repeats"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    rows = docs.select(row, F.col(id_col).alias("_of")).join(taken, F.col("_of") == F.col("_id"))
+    rows = docs.select(row, key.alias("_of")).join(taken, F.col("_of") == F.col("_id"))
     return rows.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("_repeats").cast("int")))).select("_row.*")

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -48,3 +48,13 @@ def test_given_weights_and_odd_rows(spark, odd_documents):
     assert mix_sources(odd_documents.where("false")).count() == 0
     assert mix_sources(odd_documents).count() == odd_documents.count()
     assert mixed_documents(odd_documents).columns == odd_documents.columns
+
+
+def test_rows_without_an_id_are_served_like_the_others(spark):
+    rows = [(None if i % 2 else i, f"text {i} " + "word " * (i % 5), f"s{i % 3}") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = [r["doc_id"] for r in mixed_documents(docs).collect()]
+    assert 40 < taken.count(None) < 80 and abs(len(taken) - 120) < 10
+    known = docs.where("doc_id is not null")
+    want = {r["doc_id"]: r["repeats"] for r in mix_sources(known).collect() if r["repeats"]}
+    assert Counter(r["doc_id"] for r in mixed_documents(known).collect()) == want
