@@ -1,7 +1,7 @@
 """The corpus operators applied to the whole tables of a folder.
 
 Each function takes the session and the folder that holds ``documents.parquet``,
-``embeddings.parquet`` and ``pages.parquet``.  Vocabulary files are read from the
+``labels.parquet``, ``embeddings.parquet`` and ``pages.parquet``.  Vocabulary files are read from the
 folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modmetrics.config import fresh_dir
-from modmetrics.llm import exact, language, mixture, neighbors, packing, pages, secrets, shards, similar, tokens
+from modmetrics.llm import exact, filters, language, mixture, neighbors, packing, pages, secrets, shards, similar, tokens, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -91,3 +91,18 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(secrets.span_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         secrets.span_text(F.col("spans")).alias("spans"),
     )
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return toxicity.score_toxicity(
+        table(spark, root, "documents"),
+        table(spark, root, "labels").where(~held_out),
+        columns=[F.col("doc_id"), held_out.alias("held_out")],
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in every order, by source."""
+    return filters.filter_interactions(table(spark, root, "documents"), table(spark, root, "labels"))
