@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modmetrics.config import checkpointed
+from modmetrics.llm.exact import repeat_filter, split_by_filter
 
 #: Runs of letters; longer ones, as in scripts without spaces, are several words.
 WORD = re.compile(r"[^\W\d_]{1,64}")
@@ -145,6 +146,7 @@ def score_toxicity(
     label_col: str = "toxic",
     columns: list[Column] | None = None,
     slots: int = 1 << 22,
+    filter_bits: int = 1 << 27,
 ) -> DataFrame:
     """``columns`` (by default the id) of every document, with ``score`` and ``predicted``.
 
@@ -161,8 +163,14 @@ def score_toxicity(
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("of")).agg(F.max(label_col).cast("int").alias("label"))
     tests = F.pmod(F.xxhash64("of"), F.lit(5)) == 0
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("text is not null")
-    labelled = texts.join(known.where(~tests), F.col("id") == F.col("of"), "left").select("label", "text")
-    words = labelled.mapInArrow(word_counts, f"word string, {', '.join(f'{c} long' for c in CLASSES)}")
+    taught = known.where(~tests)
+    # Only texts that may be labelled are shuffled; the filter has a fixed size.
+    ids = repeat_filter(taught.select(F.col("of").alias("digest")), filter_bits, least=1)
+    others, may_have = split_by_filter(texts.select("text", F.col("id").alias("digest")), ids, filter_bits)
+    # Merged at every size: labels grow with the texts.
+    labelled = may_have.join(taught.hint("merge"), F.col("digest") == F.col("of"), "left").select("label", "text")
+    every = labelled.unionByName(others.select(F.lit(None).cast("int").alias("label"), "text"))
+    words = every.mapInArrow(word_counts, f"word string, {', '.join(f'{c} long' for c in CLASSES)}")
     slot = (F.crc32(F.col("gram").cast("binary")) % slots).alias("slot")
     table = letter_ratios(words).groupBy(slot).agg((F.sum(F.col("ratio") * F.col("weight")) / F.sum("weight")).cast("float").alias("ratio"))
     ratios = np.zeros(slots, np.float32)
