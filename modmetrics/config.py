@@ -118,3 +118,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under :func:`shared_dir` for one run's tables."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once and written to a folder of its own, so that later steps read only the columns they need."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

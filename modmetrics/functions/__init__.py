@@ -2,6 +2,7 @@
 uses only Spark built-ins, so it runs inside whole-stage code generation."""
 
 from modmetrics.functions.json import (
+    checked_string_array,
     first_present,
     json_path,
     json_string_array,
@@ -24,6 +25,7 @@ from modmetrics.functions.time import (
 from modmetrics.functions.tokens import decode_token, token_field, token_fields
 
 __all__ = [
+    "checked_string_array",
     "day_text",
     "decode_token",
     "first_present",

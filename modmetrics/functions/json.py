@@ -45,6 +45,12 @@ def json_string_array(text: Column | str, strict: bool = True) -> Column:
     return F.when(_col(text).isNull() | is_array, array).otherwise(F.raise_error(message).cast(STRING_ARRAY))
 
 
+def checked_string_array(text: Column | str) -> Column:
+    """The text itself; text that is not a JSON array of strings fails the query."""
+    t = _col(text)
+    return F.when(t.isNull() | json_string_array(t).isNotNull(), t)
+
+
 def require_string_arrays(rows: DataFrame, column: str) -> None:
     """Fail if any row's text is not a JSON array of strings, whatever later filters would skip."""
     bad = rows.where(F.col(column).isNotNull() & json_string_array(column, strict=False).isNull())

@@ -13,12 +13,27 @@ stored.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modmetrics import config, operators, streaming
-from modmetrics.plans import activity, audits, catalog, dashboard, facts, model, overlap, refresh, reviews, scores
+from modmetrics.plans import (
+    activity,
+    audits,
+    catalog,
+    dashboard,
+    facts,
+    model,
+    overlap,
+    pairing,
+    promotion,
+    refresh,
+    reliability,
+    reviews,
+    scores,
+)
 from modmetrics.sources.scan import EventLogs
 from modmetrics.sources.scan import scan_day as _scan_day
 from modmetrics.sources.scan import scan_trailing_days as _scan_trailing_days
@@ -38,6 +53,16 @@ def _out(spark: SparkSession, out_root: str | None, label: str) -> str:
     return out_root or config.fresh_dir(spark, label)
 
 
+def _tables(spark: SparkSession, out_root: str | None = None) -> refresh.Warehouse:
+    """Tables in a folder, by default in a new one."""
+    return refresh.Warehouse(spark, _out(spark, out_root, "warehouse"))
+
+
+def _new_database(spark: SparkSession) -> refresh.Warehouse:
+    """Tables in a database of the catalogue that no other run uses."""
+    return refresh.Warehouse(spark, database=f"modmetrics_{uuid.uuid4().hex}")
+
+
 # -- scans --------------------------------------------------------------------
 def scan_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Every decisions row with the declared schema (load-day columns stay text)."""
@@ -95,7 +120,7 @@ def hit_facts(
     """Compute the hit facts of D, replace partition D of the stored table, return it."""
     d = config.run_date(spark, run_date)
     decisions, dequeued, _ = _inputs(spark, root)
-    table = refresh.Warehouse(spark, _out(spark, out_root, "hit_facts")).table("hit_facts")
+    table = _tables(spark, out_root).table("hit_facts")
     table.replace_days(facts.hit_facts(decisions, dequeued, d), [d])
     return table.read([d])
 
@@ -126,7 +151,7 @@ def redundancy_score(
     """Score every filter token of day D, replace partition D of the stored table, return it."""
     d = config.run_date(spark, run_date)
     decisions, _, verdicts = _inputs(spark, root)
-    table = refresh.Warehouse(spark, _out(spark, out_root, "redundancy_score")).table("redundancy_score")
+    table = _tables(spark, out_root).table("redundancy_score")
     table.replace_days(scores.redundancy_score(decisions, verdicts, d), [d])
     return table.read([d])
 
@@ -137,7 +162,7 @@ def decision_counts(
     """Store the facts of D, count them from the stored partition, store and return the counts."""
     d = config.run_date(spark, run_date)
     decisions, dequeued, _ = _inputs(spark, root)
-    wh = refresh.Warehouse(spark, _out(spark, out_root, "decision_counts"))
+    wh = _tables(spark, out_root)
     facts_t, counts_t = wh.table("hit_facts"), wh.table("decision_counts")
     facts_t.replace_days(facts.hit_facts(decisions, dequeued, d), [d])
     counts_t.replace_days(dashboard.decision_counts(facts_t.read([d])), [d])
@@ -150,7 +175,7 @@ def fp_samples(
     """Store the facts of D-2..D, then write and return the sample snapshot of D."""
     d = config.run_date(spark, run_date)
     decisions, dequeued, _ = _inputs(spark, root)
-    wh = refresh.Warehouse(spark, _out(spark, out_root, "fp_samples"))
+    wh = _tables(spark, out_root)
     window = refresh.sample_window(d)
     wh.table("hit_facts").replace_days(facts.hit_facts_for_dates(decisions, dequeued, window), window)
     refresh.write_fp_snapshot(wh, d)
@@ -202,9 +227,7 @@ def daily_refresh(
     spark: SparkSession, root: str, run_date: dt.date | str | None = None, out_root: str | None = None
 ) -> DataFrame:
     """One scheduled run: store all four tables for D; rows written per table and day."""
-    return refresh.daily_refresh(
-        spark, _logs(spark, root), _out(spark, out_root, "warehouse"), config.run_date(spark, run_date)
-    )
+    return refresh.daily_refresh(_tables(spark, out_root), _logs(spark, root), config.run_date(spark, run_date))
 
 
 def refresh_restart(
@@ -213,9 +236,9 @@ def refresh_restart(
 ) -> DataFrame:
     """Rerun a refresh of D that stopped after ``stopped_after`` steps, to completion."""
     d = config.run_date(spark, run_date)
-    logs, out = _logs(spark, root), _out(spark, out_root, "warehouse")
-    refresh.daily_refresh(spark, logs, out, d, stop_after=stopped_after)
-    return refresh.refresh_restart(spark, logs, out, d)
+    logs, wh = _logs(spark, root), _tables(spark, out_root)
+    refresh.daily_refresh(wh, logs, d, steps=stopped_after)
+    return refresh.daily_refresh(wh, logs, d)
 
 
 def backfill_range(
@@ -224,7 +247,7 @@ def backfill_range(
 ) -> DataFrame:
     """Recompute the daily tables for every date of a range in one job."""
     s, e = config.date_range(spark, start, end)
-    return refresh.backfill_range(spark, _logs(spark, root), _out(spark, out_root, "warehouse"), s, e)
+    return refresh.backfill_range(_tables(spark, out_root), _logs(spark, root), s, e)
 
 
 def fp_samples_run_sequence(
@@ -232,7 +255,7 @@ def fp_samples_run_sequence(
 ) -> DataFrame:
     """Snapshot table after daily snapshot runs from start to end with the date-wise purge."""
     s, e = config.date_range(spark, start, end)
-    return refresh.fp_samples_run_sequence(spark, _logs(spark, root), config.fresh_dir(spark, "warehouse"), s, e)
+    return refresh.fp_samples_run_sequence(_tables(spark), _logs(spark, root), s, e)
 
 
 def fp_samples_componentwise_purge(
@@ -240,16 +263,35 @@ def fp_samples_componentwise_purge(
 ) -> DataFrame:
     """Snapshot table after daily runs with the original component-wise purge."""
     s, e = config.date_range(spark, start, end)
-    return refresh.fp_samples_run_sequence(
-        spark, _logs(spark, root), config.fresh_dir(spark, "warehouse"), s, e, componentwise=True
-    )
+    return refresh.fp_samples_run_sequence(_tables(spark), _logs(spark, root), s, e, componentwise=True)
+
+
+def named_tables_dashboard(
+    spark: SparkSession, root: str, run_date: dt.date | str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh the tables of a database for D, then read the filter dashboard from them by name."""
+    d = config.run_date(spark, run_date)
+    wh = refresh.Warehouse(spark, database=database) if database else _new_database(spark)
+    refresh.daily_refresh(wh, _logs(spark, root), d)
+    return refresh.filter_dashboard(wh, d)
+
+
+def named_partition_inventory(
+    spark: SparkSession, root: str, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
+    """The partitions that the catalogue lists after a refresh for every date from start to end."""
+    s, e = config.date_range(spark, start, end)
+    wh = _new_database(spark)
+    for d in config.days_between(s, e):
+        refresh.daily_refresh(wh, _logs(spark, root), d)
+    return refresh.named_partition_inventory(wh)
 
 
 def append_partitions(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
     """Append the samples of D-1 and then of D to an empty snapshot table, without purging."""
     d = config.run_date(spark, run_date)
     decisions, dequeued, _ = _inputs(spark, root)
-    wh = refresh.Warehouse(spark, config.fresh_dir(spark, "warehouse"))
+    wh = _tables(spark)
     days = refresh.sample_window(d - dt.timedelta(days=1)) + [d]
     facts_t, samples_t = wh.table("hit_facts"), wh.table("fp_samples")
     facts_t.replace_days(facts.hit_facts_for_dates(decisions, dequeued, days), days)
@@ -262,14 +304,12 @@ def replace_day(spark: SparkSession, root: str, run_date: dt.date | str | None =
     """Write the facts of D, then D+1, then D again, each replacing only its partition."""
     d = config.run_date(spark, run_date)
     decisions, dequeued, _ = _inputs(spark, root)
-    table = refresh.Warehouse(spark, config.fresh_dir(spark, "warehouse")).table("hit_facts")
+    table = _tables(spark).table("hit_facts")
     for r in (d, d + dt.timedelta(days=1), d):
         table.replace_days(facts.hit_facts(decisions, dequeued, r), [r])
     return table.read()
 
 
-
-
 # -- data-quality audits -------------------------------------------------------
 def input_validation(
     spark: SparkSession, root: str, run_date: dt.date | str | None = None, out_root: str | None = None
@@ -324,6 +364,11 @@ def verdict_rule_mix(spark: SparkSession, root: str) -> DataFrame:
     return audits.verdict_rule_mix(_logs(spark, root).read_verdicts(spark))
 
 
+def input_log_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the logs behind the facts and those behind the score report the same hits and rejections."""
+    return audits.input_log_agreement(*_inputs(spark, root))
+
+
 # -- activity --------------------------------------------------------------------
 def site_daily_summary(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:
     """One line per site for local day D."""
@@ -459,14 +504,65 @@ def filter_precision_trend(
     return reviews.filter_precision_trend(_facts(spark, root, config.days_between(s, e)))
 
 
+def review_trigger_candidates_bounded(
+    spark: SparkSession, root: str, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
+    """Every filter trigger that competes for each review of a range of dates, ranked by nearness."""
+    decisions, dequeued, _ = _inputs(spark, root)
+    return pairing.trigger_candidates(decisions, dequeued, config.days_between(*config.date_range(spark, start, end)))
+
+
+def late_fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """How far each day's published review pairs differ from those that complete logs give."""
+    decisions, dequeued, _ = _inputs(spark, root)
+    return pairing.late_fact_reconciliation(decisions, dequeued)
+
+
+def repeat_review_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often two successive reviews of an unchanged ad agree, per site."""
+    decisions, dequeued, _ = _inputs(spark, root)
+    return pairing.repeat_review_agreement(decisions, dequeued)
+
+
+def filter_reliability_em(
+    spark: SparkSession, root: str, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
+    """Precision of filters, scorer and moderators, estimated together over a range of dates."""
+    days = config.days_between(*config.date_range(spark, start, end))
+    return reliability.filter_reliability(_facts(spark, root, days), _logs(spark, root).read_verdicts(spark), days)
+
+
+def filter_version_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Whether moderators confirm each new filter version more often than the one it replaced."""
+    decisions, dequeued, _ = _inputs(spark, root)
+    dates = pairing.load_dates(decisions, dequeued)
+    last = max(pairing.load_dates(decisions), default=config.run_date(spark))
+    versions = catalog.catalog_view(catalog.catalog_through(decisions, last))
+    return promotion.filter_version_impact(versions, facts.hit_facts_for_dates(decisions, dequeued, dates))
+
+
+def auto_reject_promotion_plan(
+    spark: SparkSession, root: str, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
+    """Reviews saved and good ads lost if filters rejected on their own, the most reliable first."""
+    return promotion.auto_reject_promotion_plan(_facts(spark, root, config.days_between(*config.date_range(spark, start, end))))
+
+
+def filter_combination_precision(
+    spark: SparkSession, root: str, start: dt.date | str | None = None, end: dt.date | str | None = None, least_ads: int = 5
+) -> DataFrame:
+    """Two or three filters that moderators confirm more often together than each alone."""
+    days = config.days_between(*config.date_range(spark, start, end))
+    return promotion.filter_combination_precision(_facts(spark, root, days), least_ads)
+
+
 # -- filter catalogue and overlap -------------------------------------------------------
 def filter_catalog_upsert(
     spark: SparkSession, root: str, run_date: dt.date | str | None = None, out_root: str | None = None
 ) -> DataFrame:
     """Merge load day D into the stored filter catalogue and return it."""
     d = config.run_date(spark, run_date)
-    path = f"{_out(spark, out_root, 'catalog')}/filter_catalog"
-    return catalog.upsert_catalog(spark, _logs(spark, root).read_decisions(spark), path, d)
+    return catalog.upsert_catalog(spark, _logs(spark, root).read_decisions(spark), _out(spark, out_root, "catalog"), d)
 
 
 def new_filter_versions(spark: SparkSession, root: str, run_date: dt.date | str | None = None) -> DataFrame:

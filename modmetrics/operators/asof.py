@@ -1,16 +1,15 @@
 """As-of join: each left row takes the nearest right row of its key in time.
 
 Spark has no as-of join for DataFrames, and a theta join (``l.t > r.t`` on the
-key) is quadratic inside one busy key.  Here both sides are unioned and a
-running ``last(..., ignorenulls)`` carries the latest right row forward in
-time order: one sort per key instead of all pairs.
+key) is quadratic inside one busy key.  Here the *time* of the nearest right row is
+found first, from times alone; then the row of that time is fetched with an ordinary
+join, so what the right rows carry is shuffled once and never sorted.
 
 To survive a hot key (one ad can hold a large share of all rows) the running
-window is partitioned by the key **and a time bucket**, so a hot key spreads
-over many tasks.  A left row whose bucket holds no earlier right row takes the
-latest right row of the earlier buckets, found from a per-bucket summary that
-is small (one row per key and bucket) and partially aggregated before its
-shuffle.  The result is exact for any bucket width.
+window over the times is partitioned by the key **and a time bucket**.  A left row
+whose bucket holds no earlier right row takes the latest time of the earlier buckets,
+found from a summary with one number per key and bucket.  The result is exact for
+any bucket width.
 
 Times are compared as microseconds of their ``timestamp_ntz`` wall clock (no
 session time zone involved); a forward join runs the same plan on negated
@@ -23,7 +22,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from modmetrics.functions.time import wall_micros
 
@@ -31,15 +29,7 @@ _BUCKET = "_asof_bucket"
 _SIDE = "_asof_side"
 _TIME = "_asof_time"
 _LEFT = "_asof_left"
-_RIGHT = "_asof_right"
-_MATCH = "_asof_match"
-_KEY_TIME = "_asof_key_time"
-
-
-def _struct_type(df: DataFrame, cols: Sequence[str], leading: T.StructField | None = None) -> T.StructType:
-    fields = {f.name: f for f in df.schema.fields}
-    out = [T.StructField(c, fields[c].dataType, True) for c in cols]
-    return T.StructType(([leading] if leading else []) + out)
+_FOUND = "_asof_found"
 
 
 def asof_join(
@@ -82,52 +72,43 @@ def asof_join(
     def key_time(ts: str) -> Column:
         return wall_micros(ts) * F.lit(sign)
 
-    # The right row travels as one struct led by its time key and tie-break,
-    # so ordering it, or taking its max, picks the winner.
-    order_cols = [c for c in right_order if c in right_cols]
-    right_fields = [*order_cols, *[c for c in right_cols if c not in order_cols]]
-    right_type = _struct_type(right, right_fields, T.StructField(_KEY_TIME, T.LongType(), True))
-    left_type = _struct_type(left, left_cols)
     left_side, right_side = (0, 1) if strict else (1, 0)
-
-    lft = usable(left, left_time).select(
-        *on,
-        key_time(left_time).alias(_TIME),
-        F.lit(left_side).alias(_SIDE),
-        F.struct(*[F.col(c) for c in left_cols]).alias(_LEFT),
-        F.lit(None).cast(right_type).alias(_RIGHT),
+    bucket = F.floor(F.col(_TIME) / F.lit(bucket_seconds * 1_000_000)).alias(_BUCKET)
+    whole = F.struct(*[F.col(c) for c in left_cols]).alias(_LEFT)
+    lefts = usable(left, left_time).select(*on, key_time(left_time).alias(_TIME), whole).select("*", bucket)
+    rights = usable(right, right_time).withColumn(_TIME, key_time(right_time))
+    right_times = rights.select(*on, _TIME, bucket)
+
+    # Latest right time inside the same key and bucket.
+    both = lefts.withColumn(_SIDE, F.lit(left_side)).unionByName(
+        right_times.withColumn(_SIDE, F.lit(right_side)), allowMissingColumns=True
     )
-    rgt = usable(right, right_time).select(
-        *on,
-        key_time(right_time).alias(_TIME),
-        F.lit(right_side).alias(_SIDE),
-        F.lit(None).cast(left_type).alias(_LEFT),
-        F.struct(key_time(right_time).alias(_KEY_TIME), *[F.col(c) for c in right_fields]).alias(_RIGHT),
+    in_bucket = Window.partitionBy(*on, _BUCKET).orderBy(_TIME, _SIDE).rowsBetween(Window.unboundedPreceding, 0)
+    right_time_only = F.when(F.col(_SIDE) == right_side, F.col(_TIME))
+    running = both.withColumn(_FOUND, F.last(right_time_only, ignorenulls=True).over(in_bucket))
+    running = running.where(F.col(_SIDE) == left_side)
+
+    # Latest right time of all earlier buckets of the key, for every bucket with left rows.
+    buckets = right_times.unionByName(lefts.select(*on, F.lit(None).cast("long").alias(_TIME), _BUCKET))
+    earlier = Window.partitionBy(*on).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        buckets.groupBy(*on, _BUCKET)
+        .agg(F.max(_TIME).alias("_last"))
+        .select(*on, _BUCKET, F.max("_last").over(earlier).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
     )
-    width = F.lit(bucket_seconds * 1_000_000)
-    both = lft.unionByName(rgt).withColumn(_BUCKET, F.floor(F.col(_TIME) / width))
-
-    # Nearest right row inside the same key and bucket.
-    in_bucket = (
-        Window.partitionBy(*on, _BUCKET)
-        .orderBy(_TIME, _SIDE, _RIGHT)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timed = (
+        running.join(carry, [*on, _BUCKET], "left")
+        .select(*on, F.coalesce(_FOUND, "_carry").alias(_TIME), _LEFT)
+        .where(F.col(_TIME).isNotNull())
     )
-    running = both.withColumn(_MATCH, F.last(_RIGHT, ignorenulls=True).over(in_bucket))
 
-    # Nearest right row of all earlier buckets of the key: a small summary.
-    per_bucket = both.groupBy(*on, _BUCKET).agg(F.max(_RIGHT).alias("_bucket_last"))
-    earlier = Window.partitionBy(*on).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(
-        *on, _BUCKET, F.last("_bucket_last", ignorenulls=True).over(earlier).alias("_carry")
-    ).where(F.col("_carry").isNotNull())
-
-    lefts = running.where(F.col(_SIDE) == left_side)
-    joined = lefts.join(carry, [*on, _BUCKET], "left")
-    match = F.coalesce(F.col(_MATCH), F.col("_carry"))
-    return joined.where(match.isNotNull()).select(
-        *[F.col(f"{_LEFT}.{c}").alias(c) for c in left_cols],
-        *[match.getField(c).alias(c) for c in right_cols],
+    # The right row of that time; of several the greatest.
+    order_cols = [c for c in right_order if c in right_cols]
+    fields = [*order_cols, *[c for c in right_cols if c not in order_cols]]
+    winners = rights.groupBy(*on, _TIME).agg(F.max(F.struct(*fields)).alias("_right"))
+    return timed.join(winners, [*on, _TIME]).select(
+        *[F.col(f"{_LEFT}.{c}").alias(c) for c in left_cols], *[F.col(f"_right.{c}").alias(c) for c in right_cols]
     )
 
 

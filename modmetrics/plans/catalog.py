@@ -14,7 +14,7 @@ from modmetrics.functions.text import normalized_body
 from modmetrics.functions.tokens import token_field
 from modmetrics.plans.activity import token_hits
 from modmetrics.sources.scan import load_date
-from modmetrics.sources.tables import DayTable
+from modmetrics.sources.tables import DayTable, database_at
 
 CATALOG_COLUMNS = [
     "filter_id",
@@ -125,7 +125,7 @@ def catalog_view(stored: DataFrame) -> DataFrame:
     )
 
 
-def upsert_catalog(spark: SparkSession, decisions: DataFrame, table_path: str, run_date) -> DataFrame:
+def upsert_catalog(spark: SparkSession, decisions: DataFrame, root: str, run_date) -> DataFrame:
     """Bring the stored catalog up to load day D and return its published view.
 
     The snapshot through D is the snapshot through D-1 merged with day D's
@@ -133,7 +133,7 @@ def upsert_catalog(spark: SparkSession, decisions: DataFrame, table_path: str, r
     written to partition D, so rerunning D replaces it and changes nothing.
     """
     d = as_date(run_date)
-    table = DayTable(spark, table_path, CATALOG_TABLE, "filter_catalog")
+    table = DayTable(spark, f"{database_at(spark, root)}.filter_catalog", CATALOG_TABLE, f"{root}/filter_catalog")
     prev_day = d - dt.timedelta(days=1)
     if prev_day in table.partitions():
         day_rows = decisions.where(load_date() == F.lit(d))
@@ -148,9 +148,8 @@ def upsert_catalog(spark: SparkSession, decisions: DataFrame, table_path: str, r
     return catalog_view(table.read([d]))
 
 
-def new_filter_versions(catalog: DataFrame, run_date) -> DataFrame:
-    """Versions first seen on UTC day D, with the version each replaced."""
-    d = as_date(run_date)
+def with_previous_versions(catalog: DataFrame) -> DataFrame:
+    """Versions with a first sighting, and the version of the same filter that each replaced."""
     # Strictly earlier first sightings of the same filter; the latest wins,
     # then the greatest version text.
     earlier = (
@@ -159,14 +158,18 @@ def new_filter_versions(catalog: DataFrame, run_date) -> DataFrame:
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     prev = F.max(F.struct("first_seen_utc", "filter_version")).over(earlier)
-    ranked = catalog.where(F.col("first_seen_utc").isNotNull()).select(
+    return catalog.where(F.col("first_seen_utc").isNotNull()).select(
         "filter_id",
         "filter_version",
         "first_seen_utc",
         prev.getField("filter_version").alias("previous_version"),
         prev.getField("first_seen_utc").alias("previous_first_seen_utc"),
     )
-    return ranked.where(F.to_date("first_seen_utc") == F.lit(d))
+
+
+def new_filter_versions(catalog: DataFrame, run_date) -> DataFrame:
+    """Versions first seen on UTC day D, with the version each replaced."""
+    return with_previous_versions(catalog).where(F.to_date("first_seen_utc") == F.lit(as_date(run_date)))
 
 
 def duplicate_filter_bodies(decisions: DataFrame) -> DataFrame:

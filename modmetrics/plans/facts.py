@@ -18,11 +18,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modmetrics.config import FILTER_SOURCE, KNOWN_SITES, MODERATED_DECISIONS, REVIEW_DECISIONS, as_date
+from modmetrics.config import FILTER_SOURCE, KNOWN_SITES, MODERATED_DECISIONS, REVIEW_DECISIONS, as_date, stored
 from modmetrics.functions import (
+    checked_string_array,
     day_text,
     hour_text,
     json_string_array,
@@ -39,6 +40,7 @@ from modmetrics.schemas import HIT_FACTS
 from modmetrics.sources.scan import load_date, on_load_days, scan_trailing_days
 
 TRIGGER_COLUMNS = ["ad_id", "site_code", "filter_decision", "filters", "trigger_utc", "trigger_local"]
+RUN_KEY = ["ad_id", "site_code", "run_date"]
 REVIEW_COLUMNS = ["ad_id", "site_code", "moderator_decision", "review_utc", "review_local"]
 
 
@@ -64,6 +66,17 @@ def _carried(df: DataFrame) -> list[str]:
     return ["run_date"] if "run_date" in df.columns else []
 
 
+def look_back(run_dates: Sequence[dt.date | str]) -> list[dt.date]:
+    """The load days that the runs read: each date and the day before."""
+    return sorted({as_date(d) - dt.timedelta(days=k) for d in run_dates for k in (0, 1)})
+
+
+def serving(rows: DataFrame, day: Column, run_dates: Sequence[dt.date | str]) -> DataFrame:
+    """Rows once for every run date that is their ``day`` or the day after it, as ``run_date``."""
+    dates = [as_date(d) for d in run_dates]
+    return rows.withColumn("run_date", F.explode(F.filter(F.array(day, F.date_add(day, 1)), lambda r: r.isin(*dates))))
+
+
 def run_dates_of(rows: DataFrame, run_dates: Sequence[dt.date | str]) -> DataFrame:
     """Tag rows with every run date ``R`` whose look-back (load days ``R-1`` and ``R``) holds them.
 
@@ -72,13 +85,10 @@ def run_dates_of(rows: DataFrame, run_dates: Sequence[dt.date | str]) -> DataFra
     each date exactly as a separate daily run would.
     """
     dates = sorted({as_date(d) for d in run_dates})
-    loads = sorted({d - dt.timedelta(days=k) for d in dates for k in (0, 1)})
-    rows = rows.where(on_load_days(loads))
+    rows = rows.where(on_load_days(look_back(dates)))
     if len(dates) == 1:
         return rows.withColumn("run_date", F.lit(dates[0]))
-    ld = load_date()
-    serves = F.filter(F.array(ld, F.date_add(ld, 1)), lambda r: r.isin(*dates))
-    return rows.withColumn("run_date", F.explode(serves))
+    return serving(rows, load_date(), dates)
 
 
 def filter_triggers(decisions: DataFrame, run_date: dt.date | str, strict: bool = True) -> DataFrame:
@@ -132,32 +142,40 @@ def auto_rejects(triggers: DataFrame, run_date: dt.date | str | None = None) ->
     )
 
 
+def moderated_triggers(triggers: DataFrame) -> DataFrame:
+    """The triggers that asked for a review, on known sites."""
+    return triggers.where(
+        F.col("filter_decision").isin(*MODERATED_DECISIONS) & F.col("site_code").isin(*KNOWN_SITES)
+    )
+
+
+def day_reviews(reviews: DataFrame) -> DataFrame:
+    """Distinct reviews on their run's local day; those of an ad at one instant count as the smallest decision."""
+    on_day = F.col("site_code").isin(*KNOWN_SITES) & (local_date("review_local") == F.col("run_date"))
+    return reviews.where(on_day).groupBy(*RUN_KEY, "review_utc").agg(F.min("moderator_decision").alias("moderator_decision"))
+
+
 def paired_reviews(triggers: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each distinct review on its run's local day with the latest strictly earlier trigger.
 
     Both inputs carry ``run_date``; a review only pairs with triggers of the
-    same run.  Reviews at the same instant of one ad collapse to the smallest
-    decision; triggers at the same second rank by decision, then ``matches``.
+    same run.  Triggers at the same second rank by decision, then ``matches``.
     """
-    key = ["ad_id", "site_code", "run_date"]
-    day_reviews = (
-        reviews.where(
-            F.col("site_code").isin(*KNOWN_SITES) & (local_date("review_local") == F.col("run_date"))
-        )
-        .groupBy(*key, "review_utc")
-        .agg(F.min("moderator_decision").alias("moderator_decision"))
-    )
-    candidates = triggers.where(
-        F.col("filter_decision").isin(*MODERATED_DECISIONS) & F.col("site_code").isin(*KNOWN_SITES)
-    ).select(*key, "trigger_utc", "filter_decision", "matches", "filters", "trigger_local")
+    candidates = moderated_triggers(triggers).select(*RUN_KEY, "trigger_utc", "filter_decision", "matches")
     return asof_join_backward(
-        day_reviews,
+        day_reviews(reviews),
         candidates,
-        on=key,
+        on=RUN_KEY,
         left_time="review_utc",
         right_time="trigger_utc",
         right_order=["filter_decision", "matches"],
-    ).withColumn("review_local", site_local_time("review_utc", "site_code"))
+    ).withColumns(
+        {
+            "filters": json_string_array("matches", strict=False),
+            "trigger_local": site_local_time("trigger_utc", "site_code"),
+            "review_local": site_local_time("review_utc", "site_code"),
+        }
+    )
 
 
 def hit_facts_from(triggers: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -196,6 +214,32 @@ def hit_facts_from(triggers: DataFrame, reviews: DataFrame) -> DataFrame:
     return facts.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in HIT_FACTS.fields])
 
 
+def needed_rows(
+    decisions: DataFrame, dequeued: DataFrame, run_dates: Sequence[dt.date | str], strict: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The rows and columns of the two logs that the fact load of some run dates uses.
+
+    With ``strict`` a trigger whose ``matches`` is not a JSON array of strings fails the
+    pass over these rows, whatever the later steps would skip.
+    """
+    raw = decisions.where(on_load_days(look_back(run_dates)) & (F.col("source") == FILTER_SOURCE))
+    if strict:
+        raw = raw.withColumn("matches", checked_string_array("matches"))
+    reviews = dequeued.where(F.col("decision").isin(*REVIEW_DECISIONS) & F.col("site_code").isin(*KNOWN_SITES))
+    return run_dates_of(raw.drop("category"), run_dates), run_dates_of(reviews, run_dates)
+
+
+def run_inputs(
+    decisions: DataFrame, dequeued: DataFrame, run_dates: Sequence[dt.date | str], strict: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Normalised triggers and reviews of several run dates, tagged with ``run_date``.
+
+    Each log is read once: what the fact load needs of it is stored, and its steps read that.
+    """
+    triggers, reviews = needed_rows(decisions, dequeued, run_dates, strict)
+    return triggers_of(stored(triggers, "triggers"), strict=False), reviews_of(stored(reviews, "reviews"))
+
+
 def hit_facts_for_dates(
     decisions: DataFrame, dequeued: DataFrame, run_dates: Sequence[dt.date | str], strict: bool = True
 ) -> DataFrame:
@@ -205,12 +249,7 @@ def hit_facts_for_dates(
     result equals running :func:`hit_facts` for every date separately; the
     rows of date ``R`` are exactly those with partition ``R``.
     """
-    tagged = run_dates_of(decisions, run_dates)
-    if strict:
-        require_string_arrays(tagged.where(F.col("source") == FILTER_SOURCE), "matches")
-    triggers = triggers_of(tagged, strict)
-    reviews = reviews_of(run_dates_of(dequeued, run_dates))
-    return hit_facts_from(triggers, reviews)
+    return hit_facts_from(*run_inputs(decisions, dequeued, run_dates, strict))
 
 
 def hit_facts(
@@ -226,7 +265,5 @@ def malformed_triggers(decisions: DataFrame, run_dates: Sequence[dt.date | str])
     These are the rows a lenient fact load treats as matching no filter; they
     keep their load day and raw text for inspection.
     """
-    dates = sorted({as_date(d) for d in run_dates})
-    loads = sorted({d - dt.timedelta(days=k) for d in dates for k in (0, 1)})
-    rows = decisions.where(on_load_days(loads) & (F.col("source") == FILTER_SOURCE))
+    rows = decisions.where(on_load_days(look_back(run_dates)) & (F.col("source") == FILTER_SOURCE))
     return rows.where(F.col("matches").isNotNull() & json_string_array("matches", strict=False).isNull())

@@ -1,63 +1,72 @@
 """Scheduled loads: the daily refresh, its restart, and a backfill of a range.
 
-The four output tables live under one root folder::
+The four output tables stand in Spark's catalogue under their names.  A refresh for
+``D`` writes, in dependency order:
 
-    root/hit_facts/year=YYYY/month=MM/day=DD/...
-    root/redundancy_score/...
-    root/decision_counts/...
-    root/fp_samples/...
-
-A daily refresh for ``D`` writes, in dependency order:
-
-1. ``hit_facts`` partition ``D`` (replaced whole);
-2. ``redundancy_score`` partition ``D`` (replaced whole);
+1. ``hit_facts`` partition ``D``;
+2. ``redundancy_score`` partition ``D``;
 3. ``decision_counts`` partition ``D``, from the *stored* facts of ``D``;
-4. the ``fp_samples`` snapshot: the new samples, computed from the stored
-   facts of ``D-2`` to ``D``, are first written to a hidden staging folder;
-   then every partition dated on or before ``D`` is emptied and the samples
-   are appended.
-
-Each table is locked for one writer.  A run that stops part way keeps its
-locks; :func:`refresh_restart` takes them over and redoes every step, which
-is safe because every step either replaces whole partitions or purges before
-appending.
+4. the ``fp_samples`` snapshot, sampled from the stored facts of ``D-2`` to ``D``:
+   the new samples are stored, then all other partitions dated on or before ``D``
+   are dropped.
+
+Every step replaces whole partitions, so a run that stopped part way is repaired by
+running it again, and it leaves nothing that blocks the next run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from modmetrics.config import as_date, days_between
+from modmetrics.config import as_date, checkpointed, days_between
 from modmetrics.plans.dashboard import decision_counts, fp_samples
 from modmetrics.plans.facts import hit_facts_for_dates
 from modmetrics.plans.scores import redundancy_score_for_days
 from modmetrics.schemas import OUTPUTS, PARTITION_COLUMNS, REFRESH_REPORT
-from modmetrics.sources.scan import EventLogs
-from modmetrics.sources.tables import DayTable, TableLock
+from modmetrics.sources.scan import EventLogs, on_load_days
+from modmetrics.sources.tables import DayTable, database_at
 
 TABLES = ("hit_facts", "redundancy_score", "decision_counts", "fp_samples")
 SAMPLE_DAYS = 3
 
+_being_written: set[str] = set()
+
 
-@dataclass
 class Warehouse:
-    """The four day-partitioned output tables under one root folder."""
+    """The output tables: in a database of the catalogue, or in a folder that gets one."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str = "modmetrics"):
+        self.spark = spark
+        self.root = root.rstrip("/") if root else None
+        if self.root:
+            self.database = database_at(spark, self.root)
+        else:
+            self.database = database
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     def table(self, name: str) -> DayTable:
-        return DayTable(self.spark, f"{self.root.rstrip('/')}/{name}", OUTPUTS[name], name)
+        """The table of this name, created if it is absent."""
+        return DayTable(self.spark, f"{self.database}.{name}", OUTPUTS[name], self.root and f"{self.root}/{name}")
 
-    def create_all(self) -> None:
-        for name in TABLES:
-            self.table(name).create()
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Lets one run of this application write the tables at a time.
+
+        Runs of several applications are kept apart by what schedules them.
+        """
+        if self.database in _being_written:
+            raise RuntimeError(f"another run is writing the tables of {self.database}")
+        _being_written.add(self.database)
+        try:
+            yield
+        finally:
+            _being_written.discard(self.database)
 
 
 def sample_window(run_date: dt.date) -> list[dt.date]:
@@ -65,10 +74,6 @@ def sample_window(run_date: dt.date) -> list[dt.date]:
     return [run_date - dt.timedelta(days=k) for k in range(SAMPLE_DAYS - 1, -1, -1)]
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def purge_datewise(partitions: Sequence[dt.date], run_date: dt.date) -> list[dt.date]:
     """Snapshot partitions a run for ``run_date`` removes: those dated on or before it."""
     return [p for p in partitions if p <= run_date]
@@ -94,136 +99,81 @@ def write_fp_snapshot(
     purge: Callable[[Sequence[dt.date], dt.date], list[dt.date]] = purge_datewise,
     unstored: DataFrame | None = None,
 ) -> list[dt.date]:
-    """Sample the facts of ``D-2..D``, purge old snapshot partitions, append.
+    """Sample the facts of ``D-2..D``, store the samples, drop the partitions they replace.
 
     ``unstored`` holds facts of days that the fact table is not to keep; they are
-    sampled in place of what the table has for their days.  Returns the dates of
-    the partitions written.
+    sampled in place of what the table has for their days.  Partitions that the purge
+    rule spares keep their samples and get the new ones too.  Returns the dates of the
+    partitions written.
     """
-    samples_table = wh.table("fp_samples")
-    facts = wh.table("hit_facts").read(sample_window(run_date))
+    table, window = wh.table("fp_samples"), sample_window(run_date)
+    facts = wh.table("hit_facts").read(window)
     if unstored is not None:
         facts = facts.join(unstored.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
         facts = facts.unionByName(wh.table("hit_facts").conform(unstored))
-    # Materialise the new samples before anything is removed.
-    staging = samples_table.stage(fp_samples(facts))
-    staged = DayTable(wh.spark, staging, OUTPUTS["fp_samples"]).read()
-    samples_table.purge(purge(samples_table.partitions(), run_date))
-    samples_table.append(staged, sort_by=["site_code", "filter_id", "filter_version"])
-    written = DayTable(wh.spark, staging, OUTPUTS["fp_samples"]).partitions()
-    samples_table.drop_staging(staging)
-    return written
+    samples = checkpointed(fp_samples(facts))
+    present = table.partitions()
+    purged = purge(present, run_date)
+    spared = [d for d in window if d in present and d not in purged]
+    order = ["site_code", "filter_id", "filter_version"]
+    if spared:
+        table.append(samples.where(on_load_days(spared)), sort_by=order)
+    written = table.replace_days(samples, [d for d in window if d not in spared], sort_by=order)
+    table.drop_days(set(purged) - set(written))
+    return sorted({*written, *spared})
 
 
 def report(wh: Warehouse, written: dict[str, Sequence[dt.date]]) -> DataFrame:
     """Row counts of the partitions a run wrote, one row per table and day."""
     frames = [wh.table(name).row_counts(days) for name, days in written.items() if days]
-    if not frames:
-        return wh.spark.createDataFrame([], REFRESH_REPORT)
-    return _union(frames)
+    return reduce(DataFrame.unionByName, frames, wh.spark.createDataFrame([], REFRESH_REPORT))
 
 
-def _steps(spark: SparkSession, logs: EventLogs, wh: Warehouse, d: dt.date) -> list[Callable[[], None]]:
-    decisions, dequeued, verdicts = logs.read_decisions(spark), logs.read_dequeued(spark), logs.read_verdicts(spark)
-    facts_t, score_t, counts_t = wh.table("hit_facts"), wh.table("redundancy_score"), wh.table("decision_counts")
-    # Each step returns the snapshot partitions it wrote, if any.
-    return [
-        lambda: facts_t.replace_days(hit_facts_for_dates(decisions, dequeued, [d]), [d]),
-        lambda: score_t.replace_days(redundancy_score_for_days(decisions, verdicts, [d]), [d]),
-        lambda: counts_t.replace_days(decision_counts(facts_t.read([d])), [d]),
-        lambda: write_fp_snapshot(wh, d),
-    ]
-
-
-def lock_tables(wh: Warehouse, run_id: str, take_over: bool = False) -> list[TableLock]:
-    """Locks on all output tables, or none and an error if another run holds one."""
-    locks: list[TableLock] = []
-    try:
-        for name in TABLES:
-            locks.append(TableLock(wh.spark, wh.table(name).path, run_id, take_over=take_over).__enter__())
-    except RuntimeError:
-        for lock in locks:
-            lock.release()
-        raise
-    return locks
-
-
-def daily_refresh(
-    spark: SparkSession,
-    logs: EventLogs,
-    root: str,
-    run_date: dt.date | str,
-    restart: bool = False,
-    stop_after: int | None = None,
-) -> DataFrame:
+def daily_refresh(wh: Warehouse, logs: EventLogs, run_date: dt.date | str, steps: int = len(TABLES)) -> DataFrame:
     """Compute and store the four tables for ``D``; return the partitions written.
 
-    ``restart=True`` takes over the locks of a run that stopped part way.
-    ``stop_after=k`` runs only the first ``k`` steps and keeps the locks, as a
-    run interrupted at that point would (used to exercise restarts).
+    ``steps`` stops the run after so many tables.
     """
-    d = as_date(run_date)
-    wh = Warehouse(spark, root)
-    wh.create_all()
-    run_id = uuid.uuid4().hex
-    steps = _steps(spark, logs, wh, d)
-    locks = lock_tables(wh, run_id, take_over=restart)
-    sampled: list[dt.date] = []
-    # A step that fails leaves the locks in place, marking the partial run.
-    for i, step in enumerate(steps):
-        if stop_after is not None and i >= stop_after:
-            return report(wh, {})
-        sampled = step() or []
-    for lock in locks:
-        lock.release()
-    return report(
-        wh,
-        {"hit_facts": [d], "redundancy_score": [d], "decision_counts": [d], "fp_samples": sampled},
-    )
-
-
-def refresh_restart(
-    spark: SparkSession, logs: EventLogs, root: str, run_date: dt.date | str
-) -> DataFrame:
-    """Rerun the refresh of ``D`` after a run that stopped part way."""
-    return daily_refresh(spark, logs, root, run_date, restart=True)
-
-
-def backfill_range(
-    spark: SparkSession, logs: EventLogs, root: str, start: dt.date | str, end: dt.date | str
-) -> DataFrame:
+    d, spark = as_date(run_date), wh.spark
+    decisions, dequeued, verdicts = logs.read_decisions(spark), logs.read_dequeued(spark), logs.read_verdicts(spark)
+    tasks = {
+        "hit_facts": lambda t: t.replace_days(hit_facts_for_dates(decisions, dequeued, [d]), [d]),
+        "redundancy_score": lambda t: t.replace_days(redundancy_score_for_days(decisions, verdicts, [d]), [d]),
+        "decision_counts": lambda t: t.replace_days(decision_counts(wh.table("hit_facts").read([d])), [d]),
+        "fp_samples": lambda t: write_fp_snapshot(wh, d),
+    }
+    written = {}
+    with wh.writing():
+        for name in TABLES[:steps]:
+            days = tasks[name](wh.table(name))
+            written[name] = days if name == "fp_samples" else [d]
+    return report(wh, written)
+
+
+def backfill_range(wh: Warehouse, logs: EventLogs, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Recompute hit facts, scores and counts for every date of a range in one job each.
 
-    Every source load day is read once: a row is tagged with each run date it
-    serves, and run dates never mix.  The sample snapshot is written once, for
-    ``end``.  Returns one row per table and run date.
+    Every load day of the logs behind the facts is read once: a row is tagged with each
+    run date it serves, and run dates never mix.  The sample snapshot is written once,
+    for ``end``.  Returns one row per table and run date.
     """
     s, e = as_date(start), as_date(end)
-    dates = days_between(s, e)
-    wh = Warehouse(spark, root)
-    wh.create_all()
+    dates, spark = days_between(s, e), wh.spark
     decisions, dequeued, verdicts = logs.read_decisions(spark), logs.read_dequeued(spark), logs.read_verdicts(spark)
-    locks = lock_tables(wh, uuid.uuid4().hex)
-    facts_t = wh.table("hit_facts")
-    facts_t.replace_days(hit_facts_for_dates(decisions, dequeued, dates), dates)
-    wh.table("redundancy_score").replace_days(redundancy_score_for_days(decisions, verdicts, dates), dates)
-    wh.table("decision_counts").replace_days(decision_counts(facts_t.read(dates)), dates)
-    missing = [d for d in sample_window(e) if d not in dates]
-    # The snapshot also samples days before the range; their stored facts stay as they are.
-    before = hit_facts_for_dates(decisions, dequeued, missing) if missing else None
-    write_fp_snapshot(wh, e, unstored=before)
-    for lock in locks:
-        lock.release()
+    # The snapshot also samples days before the range, whose stored facts stay as they are.
+    before = [d for d in sample_window(e) if d not in dates]
+    facts = hit_facts_for_dates(decisions, dequeued, [*before, *dates])
+    with wh.writing():
+        facts_t = wh.table("hit_facts")
+        facts_t.replace_days(facts, dates)
+        wh.table("redundancy_score").replace_days(redundancy_score_for_days(decisions, verdicts, dates), dates)
+        wh.table("decision_counts").replace_days(decision_counts(facts_t.read(dates)), dates)
+        write_fp_snapshot(wh, e, unstored=facts.where(on_load_days(before)) if before else None)
     return report(wh, {"hit_facts": dates, "redundancy_score": dates, "decision_counts": dates})
 
 
 def fp_samples_run_sequence(
-    spark: SparkSession,
-    logs: EventLogs,
-    root: str,
-    start: dt.date | str,
-    end: dt.date | str,
-    componentwise: bool = False,
+    wh: Warehouse, logs: EventLogs, start: dt.date | str, end: dt.date | str, componentwise: bool = False
 ) -> DataFrame:
     """Run the snapshot step for every date from ``start`` to ``end`` in order.
 
@@ -231,25 +181,39 @@ def fp_samples_run_sequence(
     final snapshot table.  ``componentwise=True`` uses the original purge rule.
     """
     s, e = as_date(start), as_date(end)
-    dates = days_between(s, e)
     needed = days_between(s - dt.timedelta(days=SAMPLE_DAYS - 1), e)
-    wh = Warehouse(spark, root)
-    wh.create_all()
-    facts_t = wh.table("hit_facts")
-    facts_t.replace_days(hit_facts_for_dates(logs.read_decisions(spark), logs.read_dequeued(spark), needed), needed)
-    purge = purge_componentwise if componentwise else purge_datewise
-    for d in dates:
-        write_fp_snapshot(wh, d, purge)
+    facts = hit_facts_for_dates(logs.read_decisions(wh.spark), logs.read_dequeued(wh.spark), needed)
+    wh.table("hit_facts").replace_days(facts, needed)
+    for d in days_between(s, e):
+        write_fp_snapshot(wh, d, purge_componentwise if componentwise else purge_datewise)
     return wh.table("fp_samples").read()
 
 
-__all__ = [
-    "Warehouse",
-    "backfill_range",
-    "daily_refresh",
-    "fp_samples_run_sequence",
-    "purge_componentwise",
-    "purge_datewise",
-    "refresh_restart",
-    "write_fp_snapshot",
-]
+def named_partition_inventory(wh: Warehouse) -> DataFrame:
+    """Every partition that the catalogue lists for the four tables, with its rows."""
+    return report(wh, {name: wh.table(name).partitions() for name in TABLES})
+
+
+def filter_dashboard(wh: Warehouse, run_date: dt.date | str) -> DataFrame:
+    """What moderators did with each filter token of ``D``, and how the token scored, from the named tables."""
+    token = ["site_code", "filter_id", "filter_version", "filter_body", "filter_default_decision"]
+    outcomes = {"accept": "accepted", "edit": "edited", "reject": "rejected", "autoreject": "autorejected"}
+    counts = wh.table("decision_counts").read([run_date]).groupBy(*token).agg(
+        *(F.sum(F.when(F.col("moderator_decision") == o, F.col("total_decisions"))).alias(name) for o, name in outcomes.items())
+    )
+    scores = wh.table("redundancy_score").read([run_date])
+    measures = ["filter_detection", "filter_detection_only", "avg_filter_false_positive"]
+    # Grouping, unlike a join, takes nulls in a token as equal.
+    both = counts.unionByName(scores.select(*token, *measures), allowMissingColumns=True).groupBy(*token).agg(
+        *(F.coalesce(F.max(name), F.lit(0)).cast("bigint").alias(name) for name in outcomes.values()),
+        *(F.max(measure).alias(measure) for measure in measures),
+    )
+    detected, only = F.col("filter_detection"), F.col("filter_detection_only")
+    return both.select(
+        *token,
+        *outcomes.values(),
+        "filter_detection",
+        "filter_detection_only",
+        F.try_divide(100.0 * (detected - only), detected.cast("double")).alias("coverage_pct"),
+        (100.0 - 100.0 * F.col("avg_filter_false_positive")).alias("precision_pct"),
+    )

@@ -22,7 +22,8 @@ from modmetrics.config import as_date, days_between
 from modmetrics.schemas import DECISIONS, DEQUEUED, VERDICTS
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder, in any store that Spark reads."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -48,7 +49,7 @@ class EventLogs:
 
         def locate(name: str) -> str:
             single = f"{root}/{name}.parquet"
-            return single if _path_exists(spark, single) else f"{root}/{name}"
+            return single if path_exists(spark, single) else f"{root}/{name}"
 
         return cls(locate("decisions"), locate("dequeued"), locate("verdicts"))
 

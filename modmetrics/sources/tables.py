@@ -1,269 +1,132 @@
-"""Day-partitioned Parquet output tables with idempotent replacement.
+"""Day-partitioned output tables in Spark's catalogue.
 
-A table is a folder ``path/year=YYYY/month=MM/day=DD/part-*.parquet``.  A
-partition is always replaced whole through Spark's own overwrite: one day by
-overwriting its leaf folder, several days by writing them once to a hidden
-staging folder of the run (``path/_staging/<id>``, ignored by readers) and
-copying them with dynamic partition overwrite.  A rerun therefore replaces a
-partition whole, an empty result leaves an empty partition, and other days
-are never touched.  The library deletes only the staging folders and lock
-files it created itself.
+A table is created with its schema and partitioned by ``year``, ``month`` and
+``day``.  Rows are written once, with Spark's partition overwrite: a rerun replaces
+the days it covers and no others, and days left without rows are dropped.  A table
+lives where the catalogue keeps its database, or, if a path is given, there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modmetrics.config import as_date
 from modmetrics.schemas import PARTITION_COLUMNS
-from modmetrics.sources.scan import on_load_days
+from modmetrics.sources.scan import on_load_days, path_exists
 
 
-def _leaf(d: dt.date) -> str:
-    return f"year={d.year:04d}/month={d.month:02d}/day={d.day:02d}"
+def _parts(d: dt.date) -> dict[str, str]:
+    return {"year": f"{d.year:04d}", "month": f"{d.month:02d}", "day": f"{d.day:02d}"}
 
 
-class _FileSystem:
-    """The few Hadoop file-system calls the sinks need (works on any Hadoop FS)."""
+def _partition(d: dt.date) -> str:
+    return "PARTITION (" + ", ".join(f"{column} = '{value}'" for column, value in _parts(d).items()) + ")"
 
-    def __init__(self, spark: SparkSession, path: str):
-        sc = spark.sparkContext
-        self._jvm = sc._jvm
-        self._root = self.path(path)
-        self._fs = self._root.getFileSystem(sc._jsc.hadoopConfiguration())
 
-    def path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
+def database_at(spark: SparkSession, root: str) -> str:
+    """The catalogue's database for the tables kept in a folder."""
+    name = f"modmetrics_{hashlib.md5(root.encode()).hexdigest()}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{root}'")
+    return name
 
-    def exists(self, p: str) -> bool:
-        return bool(self._fs.exists(self.path(p)))
 
-    def mkdirs(self, p: str) -> None:
-        self._fs.mkdirs(self.path(p))
-
-    def delete(self, p: str) -> None:
-        if self.exists(p):
-            self._fs.delete(self.path(p), True)
-
-    def children(self, p: str) -> list[str]:
-        if not self.exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(self.path(p)) if s.isDirectory()]
-
-    def create_new(self, p: str, text: str) -> bool:
-        """Create a file only if absent; False when it already exists."""
-        try:
-            stream = self._fs.create(self.path(p), False)
-        except Exception:
-            return False
-        stream.write(bytearray(text.encode()))
-        stream.close()
-        return True
-
-    def read_text(self, p: str) -> str | None:
-        if not self.exists(p):
-            return None
-        stream = self._fs.open(self.path(p))
-        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream))
-        line = reader.readLine()
-        reader.close()
-        return line
-
-    def overwrite(self, p: str, text: str) -> None:
-        stream = self._fs.create(self.path(p), True)
-        stream.write(bytearray(text.encode()))
-        stream.close()
-
-
-class TableLock:
-    """One writer per table: a lock file created atomically in the table folder.
+class DayTable:
+    """The table ``name`` (``database.table``) with a fixed schema, created if it is absent.
 
-    A lock left by a run that stopped part way is reported by ``stale_owner``;
-    a restart passes ``take_over=True`` to take it and redo that run's work.
+    With a ``path`` the rows are kept there, and a table that another session left
+    at this place is taken up again.
     """
 
-    def __init__(self, spark: SparkSession, table_path: str, run_id: str, take_over: bool = False):
-        self.fs = _FileSystem(spark, table_path)
-        self.file = f"{table_path}/_lock"
-        self.run_id = run_id
-        self.take_over = take_over
-        self.stale_owner: str | None = None
-
-    def __enter__(self) -> "TableLock":
-        if not self.fs.create_new(self.file, self.run_id):
-            owner = self.fs.read_text(self.file)
-            if not self.take_over:
-                raise RuntimeError(f"{self.file} is held by run {owner}; another run is writing")
-            self.stale_owner = owner
-            self.fs.overwrite(self.file, self.run_id)
-        return self
-
-    def release(self) -> None:
-        if self.fs.read_text(self.file) == self.run_id:
-            self.fs.delete(self.file)
-
-    def __exit__(self, exc_type, exc, tb) -> None:
-        # A failed run keeps its lock, so the next run knows to clean up after it.
-        if exc_type is None:
-            self.release()
-
-
-class DayTable:
-    """A day-partitioned Parquet table at ``path`` with a fixed schema."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, name: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, schema: T.StructType, path: str | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.name = name
         self.schema = schema
-        self.name = name or self.path.rsplit("/", 1)[-1]
-        self.fs = _FileSystem(spark, self.path)
-
-    # -- layout -------------------------------------------------------------
-    def create(self) -> "DayTable":
-        """Create the table folder if it is absent."""
-        self.fs.mkdirs(self.path)
-        return self
-
-    def exists(self) -> bool:
-        return self.fs.exists(self.path)
+        self.path = path
+        if spark.catalog.tableExists(name):
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})"
+            + (f" LOCATION '{path}'" if path else "")
+        )
+        if path and path_exists(spark, path):
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
     def partitions(self) -> list[dt.date]:
-        """Dates of the partitions present, from the folder names only."""
-        found = []
-        for y in self.fs.children(self.path):
-            if not y.startswith("year="):
-                continue
-            for m in self.fs.children(f"{self.path}/{y}"):
-                if not m.startswith("month="):
-                    continue
-                for d in self.fs.children(f"{self.path}/{y}/{m}"):
-                    if d.startswith("day="):
-                        found.append(dt.date(int(y[5:]), int(m[6:]), int(d[4:])))
-        return sorted(found)
+        """Dates of the partitions that the catalogue lists."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted(dt.date(*(int(part.split("=")[1]) for part in r[0].split("/"))) for r in rows)
 
-    # -- reads --------------------------------------------------------------
     def read(self, days: Iterable[dt.date | str] | None = None) -> DataFrame:
-        """The stored rows with the declared schema, optionally of some days only."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self.path)
+        """The stored rows, optionally of some days only."""
+        df = self.spark.table(self.name)
         return df if days is None else df.where(on_load_days(days))
 
     def conform(self, df: DataFrame) -> DataFrame:
         """Columns in table order, cast to the table's types."""
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    # -- writes -------------------------------------------------------------
-    def _leaf_path(self, d: dt.date) -> str:
-        return f"{self.path}/{_leaf(d)}"
-
-    def _without_partition(self, df: DataFrame, sort_by: list[str] | None) -> DataFrame:
-        out = self.conform(df).drop(*PARTITION_COLUMNS)
-        return out.sortWithinPartitions(*sort_by) if sort_by else out
-
-    def _overwrite_leaf(self, df: DataFrame, d: dt.date, sort_by: list[str] | None = None) -> None:
-        # Spark's overwrite replaces the leaf folder whole; an empty frame
-        # leaves an empty partition.
-        self._without_partition(df, sort_by).write.mode("overwrite").parquet(self._leaf_path(d))
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-    def _has_files(self, d: dt.date) -> bool:
-        leaf = self._leaf_path(d)
-        if not self.fs.exists(leaf):
-            return False
-        return any(
-            s.getPath().getName().startswith("part-") for s in self.fs._fs.listStatus(self.fs.path(leaf))
-        )
+    def _sorted(self, df: DataFrame, sort_by: list[str] | None) -> DataFrame:
+        out = self.conform(df)
+        return out.sortWithinPartitions(*PARTITION_COLUMNS, *sort_by) if sort_by else out
 
     def replace_days(
         self, df: DataFrame, days: Iterable[dt.date | str], sort_by: list[str] | None = None
-    ) -> None:
-        """Replace partitions ``days`` with the rows of ``df`` that belong to them.
+    ) -> list[dt.date]:
+        """Replace the partitions ``days`` with the rows of ``df`` that belong to them.
 
-        Each listed day ends up holding exactly its new rows (none if the
-        result is empty); unlisted days are untouched.  Several days are
-        computed in one job into a hidden staging folder of this run, then
-        copied in one job with Spark's dynamic partition overwrite; days
-        without rows are emptied.
+        Each listed day ends up holding exactly its new rows; days without any are
+        dropped and unlisted days stay.  Returns the days that have rows.
         """
         wanted = sorted({as_date(d) for d in days})
-        self.create()
-        if len(wanted) == 1:
-            self._overwrite_leaf(df.where(on_load_days(wanted)), wanted[0], sort_by)
-            return
-        staging = self.stage(df.where(on_load_days(wanted)))
-        staged = DayTable(self.spark, staging, self.schema)
-        present = set(staged.partitions())
-        if present:
-            out = staged.read()
-            if sort_by:
-                out = out.sortWithinPartitions(*PARTITION_COLUMNS, *sort_by)
-            (
-                out.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*PARTITION_COLUMNS)
-                .parquet(self.path)
-            )
-        for d in wanted:
-            if d not in present and self._has_files(d):
-                self._overwrite_leaf(self._empty(), d)
-        self.fs.delete(staging)
+        rows = df.where(on_load_days(wanted))
+        if len(wanted) > 1:  # else every task would write a file for every day
+            rows = rows.hint("rebalance", *PARTITION_COLUMNS)
+        written = Observation()
+        counts = [F.count_if(on_load_days([d])).alias(d.isoformat()) for d in wanted]
+        self._sorted(rows, sort_by).observe(written, *counts).write.insertInto(self.name, overwrite=True)
+        filled = [d for d in wanted if written.get[d.isoformat()]]
+        self.drop_days(set(wanted) - set(filled))
+        return filled
 
     def append(self, df: DataFrame, sort_by: list[str] | None = None) -> None:
         """Append rows; each lands in the partition its own date columns name."""
-        self.create()
-        out = self.conform(df)
-        if sort_by:
-            out = out.sortWithinPartitions(*PARTITION_COLUMNS, *sort_by)
-        out.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(self.path)
+        self._sorted(df, sort_by).write.insertInto(self.name)
 
-    def purge(self, days: Iterable[dt.date]) -> None:
-        """Empty the partitions ``days``; those emptied before are left alone."""
-        wanted = sorted(set(days))
-        if not wanted:
+    def drop_days(self, days: Iterable[dt.date]) -> None:
+        """Drop partitions with their rows; days that have none are passed over."""
+        gone = sorted(set(days) & set(self.partitions()))
+        if not gone:
             return
-        filled = self.read(wanted).select(*PARTITION_COLUMNS).distinct().collect()
-        for r in sorted(filled):
-            self._overwrite_leaf(self._empty(), dt.date(int(r["year"]), int(r["month"]), int(r["day"])))
-
-    def stage(self, df: DataFrame) -> str:
-        """Write rows once to a hidden staging folder of this run and return it."""
-        self.create()
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        self.conform(df).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
-        return staging
-
-    def drop_staging(self, staging: str) -> None:
-        """Remove a staging folder this run made."""
-        self.fs.delete(staging)
+        if self.path:  # the catalogue does not delete the files of a table kept elsewhere
+            columns = [f for f in self.schema.fields if f.name not in PARTITION_COLUMNS]
+            nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in columns)
+            for r in self.read(gone).select(*PARTITION_COLUMNS).distinct().collect():
+                day = _partition(dt.date(*map(int, r)))
+                self.spark.sql(f"INSERT OVERWRITE {self.name} {day} SELECT {nothing} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(_partition, gone))}")
 
     def row_counts(self, days: Iterable[dt.date]) -> DataFrame:
-        """Rows stored per listed day (0 for empty or missing partitions)."""
-        wanted = sorted({as_date(d) for d in days})
-        keys = self.spark.createDataFrame(
-            [(f"{d.year:04d}", f"{d.month:02d}", f"{d.day:02d}") for d in wanted],
-            "year string, month string, day string",
-        )
-        counts = self.read(wanted).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
-        return (
-            keys.join(counts, PARTITION_COLUMNS, "left")
-            .select(
-                F.lit(self.name).alias("table_name"),
-                *PARTITION_COLUMNS,
-                F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-            )
+        """Rows stored per listed day, 0 for days without a partition."""
+        wanted = [tuple(_parts(as_date(d)).values()) for d in sorted({as_date(d) for d in days})]
+        keys = self.spark.createDataFrame(wanted, ", ".join(f"{c} string" for c in PARTITION_COLUMNS))
+        counts = self.read(days).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
+        return keys.join(counts, PARTITION_COLUMNS, "left").select(
+            F.lit(self.name.split(".")[-1]).alias("table_name"),
+            *PARTITION_COLUMNS,
+            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         )
 
 
 def replace_load_days(df: DataFrame, path: str, days: Iterable[dt.date]) -> None:
     """Write the rows of each load day to its own partition under ``path``; other days stay."""
     for d in days:
-        df.where(on_load_days([d])).drop(*PARTITION_COLUMNS).write.mode("overwrite").parquet(f"{path}/{_leaf(d)}")
+        leaf = "/".join(f"{column}={value}" for column, value in _parts(d).items())
+        df.where(on_load_days([d])).drop(*PARTITION_COLUMNS).write.mode("overwrite").parquet(f"{path}/{leaf}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import fixtures as fx
@@ -27,21 +28,24 @@ def test_nested_hits(spark):
     assert "21" not in {r["ad_id"] for r in got.collect()}  # index 0 is read under the other spelling only
 
 
+MESSAGE = "not a JSON array of strings"
+
+
 @pytest.mark.parametrize("text", ["[1]", '["f1|1", {"a": 2}]', "null", "[", '"f1"'])
 def test_a_bad_array_stops_the_run_wherever_it_is(spark, text):
     good = fx.decisions(spark)
     row = good.where("source = 'ad-filters'").limit(1).withColumn("matches", F.lit(text))
     for bad in (row.withColumn("site_code", F.lit("md")), row.withColumn("ad_id", F.lit(None).cast("string"))):
         logs = good.unionByName(bad)
-        with pytest.raises(ValueError):
+        with pytest.raises(PySparkException, match=MESSAGE):
             facts.hit_facts(logs, fx.dequeued(spark), fx.RUN_DATE)
         with pytest.raises(ValueError):
             facts.filter_triggers(logs, fx.RUN_DATE)
         assert facts.malformed_triggers(logs, [fx.RUN_DATE]).count() == 1
         facts.hit_facts(logs, fx.dequeued(spark), fx.RUN_DATE, strict=False).collect()
     verdict = fx.verdicts(spark).where("source = 'ad-filters'").withColumn("matches", F.lit(text))
-    with pytest.raises(ValueError):
-        scores.direct_hits(verdict, fx.RUN_DATE)
+    with pytest.raises(PySparkException, match=MESSAGE):
+        scores.direct_hits(verdict, fx.RUN_DATE).collect()
 
 
 def test_a_long_chain_is_one_component(spark):

@@ -16,15 +16,20 @@ def _plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def logs(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # or the plans cut their filters short
     found = EventLogs.at(spark, sf0001)
-    return found.read_decisions(spark), found.read_dequeued(spark), found.read_verdicts(spark)
+    yield found.read_decisions(spark), found.read_dequeued(spark), found.read_verdicts(spark)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 def test_hit_facts_plan(logs):
     dec, deq, _ = logs
+    for rows in facts.needed_rows(dec, deq, [SAMPLE_RUN_DATE]):
+        scans = [line for line in _plan(rows).splitlines() if "PushedFilters" in line]
+        assert len(scans) == 1 and "EqualTo(year,2024)" in scans[0]
     plan = _plan(facts.hit_facts(dec, deq, SAMPLE_RUN_DATE))
-    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
-    assert pushed and all("EqualTo(year,2024)" in line for line in pushed)
+    # The logs themselves are not read again.
+    assert "decisions.parquet" not in plan and "dequeued.parquet" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     # The running window is keyed by ad and time bucket, never by ad alone.
