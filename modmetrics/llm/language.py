@@ -49,7 +49,7 @@ def word_features(words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer("\n".join(words).lower().encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
     counts = np.zeros(len(words), np.int64)
     letter = np.zeros(int(codes.max(initial=0)) + 1, bool)
-    letter[[c for c in np.flatnonzero(np.bincount(codes)).tolist() if chr(c).isalnum() and not chr(c).isdecimal()]] = True
+    letter[[c for c in np.flatnonzero(np.bincount(codes)).tolist() if chr(c).isalpha()]] = True
     at = np.flatnonzero(letter[codes])
     if not len(at):
         return np.zeros(0, np.int64), counts

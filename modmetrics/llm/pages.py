@@ -62,6 +62,8 @@ OTHER_NAMES = (
     "banner notice cookie consent popup modal alert newsletter subscribe signup form search login comment comments "
     "reply respond share social toolbar pagination copyright disclaimer"
 )
+#: Words that say where a block stands, not what it is.
+PLACES = frozenset("site page top bottom left right inner outer wrapper wrap container box block area bar section list item panel".split())
 OTHER_TAGS = "nav footer aside form button dialog menu"
 KNOWN = {w: i for i, w in enumerate(f"{ARTICLE_NAMES} {OTHER_NAMES}".split())}
 FIRST_OTHER = len(ARTICLE_NAMES.split())
@@ -86,8 +88,14 @@ class Block:
 
 
 def name_words(attributes: str) -> list[str]:
-    found = [w.lower() for m in NAMES.finditer(attributes) for w in WORDS.findall(m[1] or m[2] or m[3] or "")]
-    return [w for w in found if w in KNOWN]
+    """The known words of a block's names; a name with any other word in it, as form-factor, says nothing."""
+    found: list[str] = []
+    for m in NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            words = [w.lower() for w in WORDS.findall(name)]
+            if all(w in KNOWN or w in PLACES for w in words):
+                found += [w for w in words if w in KNOWN]
+    return found
 
 
 def markup(html: str) -> list[tuple[int, int, re.Match | None]]:
@@ -169,7 +177,10 @@ def parse(html: str) -> Block:
         ended = CLOSES.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
         if stack[-1].tag in ended and len(stack) > 1:
             stack.pop()
-        block = Block(tag, name_words(m[4]) if m[4] else [], len(stack))
+        names = name_words(m[4]) if m[4] else []
+        if tag == "header" and not any(map(says_article, stack)):
+            names.append("header")  # the site's, not the article's
+        block = Block(tag, names, len(stack))
         stack[-1].parts.append(block)
         if not m[4].endswith("/"):
             stack.append(block)
@@ -356,7 +367,12 @@ def practice_page(rng: random.Random) -> str:
     tag = rng.choice(("article", "main", f"div class={rng.choice(ARTICLE_NAMES.split())}"))
     inside = "".join(other() if rng.random() < 0.25 else text() for _ in range(rng.randint(2, 12)))
     around = ["".join(other() for _ in range(rng.randint(0, 3))) for _ in range(2)]
-    return f"{around[0]}<{tag}><h1>{prose(4)}</h1>{inside}</{tag.split()[0]}>{around[1]}"
+    title = f"<h1>{prose(4)}</h1>"
+    if rng.random() < 0.3:
+        title = f"<header>{title}<p>{prose(6)}</p></header>"
+    if rng.random() < 0.3:
+        around[0] = f"<header><h2>{prose(2)}</h2><p>{prose(5)}</p></header>{around[0]}"
+    return f"{around[0]}<{tag}>{title}{inside}</{tag.split()[0]}>{around[1]}"
 
 
 def fit_pages(pages: list[str], practice: int = 300, seed: int = 7) -> BoostedTrees:

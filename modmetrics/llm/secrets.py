@@ -29,6 +29,8 @@ WEAK = {
 COMPLEMENTS = {"key": ["access", "endpoint"], "endpoint": ["access", "assign", "key"]}
 ORDER = [*BASE, *WEAK]
 LEAST_VALUE = 8
+#: Matches whose offsets are summed in one go.
+PART = 256
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -48,29 +50,33 @@ def match_spans(text: Column, kind: str, pattern: str) -> Column:
         matches,
         lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m).alias("match"), long_enough(m).alias("counts")),
     )
+    lengths = F.filter(lengths, lambda x: x["match"].isNotNull())  # the last gap has no match after it
     empty = F.array().cast(SPANS)
+
+    def spans_of(part: Column, start: Column) -> Column:
+        """Where the part ends, and its spans."""
+
+        def add(state: Column, x: Column) -> Column:
+            begin = state["at"] + x["gap"]
+            span = F.struct(begin.alias("start"), F.lit(ORDER.index(kind)).alias("kind"), (begin + x["match"]).alias("end"))
+            spans = F.when(x["counts"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+            return F.struct((begin + x["match"]).alias("at"), spans.alias("spans"))
+
+        return F.aggregate(part, F.struct(start.alias("at"), empty.alias("spans")), add)
+
+    # Each step copies the spans so far, so they are gathered in parts of a fixed length.
+    def cut(every: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(every), F.lit(PART)), lambda i: F.slice(every, i + 1, PART))
+
+    parts = F.flatten(F.transform(F.array(lengths), cut))  # bound to a name, or it would be computed for every part
+    nothing = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
     found = F.aggregate(
-        F.filter(lengths, lambda x: x["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda state, x: F.struct(
-            (state["at"] + x["gap"] + x["match"]).alias("at"),
-            F.when(
-                x["counts"],
-                F.concat(
-                    state["spans"],
-                    F.array(
-                        F.struct(
-                            (state["at"] + x["gap"]).alias("start"),
-                            F.lit(ORDER.index(kind)).alias("kind"),
-                            (state["at"] + x["gap"] + x["match"]).alias("end"),
-                        )
-                    ),
-                ),
-            )
-            .otherwise(state["spans"])
-            .alias("spans"),
+        parts,
+        F.struct(nothing.alias("last"), F.array().cast(f"array<{SPANS}>").alias("done")),
+        lambda state, part: F.struct(
+            spans_of(part, state["last"]["at"]).alias("last"), F.concat(state["done"], F.array(state["last"]["spans"])).alias("done")
         ),
-        lambda state: state["spans"],
+        lambda state: F.flatten(F.concat(state["done"], F.array(state["last"]["spans"]))),
     )
     return F.when(text.rlike(pattern), found).otherwise(empty)
 

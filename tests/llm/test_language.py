@@ -48,3 +48,9 @@ def test_odd_rows(odd_documents):
     assert len(rows) == odd_documents.count()
     nothing = learn_languages(odd_documents.where("false"))
     assert {r["lang_pred"] for r in language_columns(odd_documents, nothing, columns=[F.col("doc_id")]).collect()} == {"und"}
+
+
+def test_signs_and_numbers_are_no_letters(spark, odd_documents):
+    signs = spark.createDataFrame(list(enumerate(["½", "²", "①", "3 % ½", "é"])), "doc_id long, text string")
+    rows = language_columns(signs, learn_languages(odd_documents)).orderBy("doc_id").collect()
+    assert [r["lang_pred"] == "und" for r in rows] == [True, True, True, True, False]

@@ -74,3 +74,16 @@ def test_no_block_is_kept_inside_a_dropped_one():
     keep = kept_blocks([0, -5, 1, 1, 2, -1], parents)
     assert keep == [True, False, False, False, True, False]
     assert kept_blocks([0, -1, 1, 3, 2, -1], parents)[:4] == [True, True, True, True]
+
+
+def test_headers_and_names_that_only_contain_a_known_word():
+    prose = "The plan of the river and the stone. " * 8
+    page = (
+        f"<body><header><p>Daily News since 1901</p></header><nav><a href=/>Home</a></nav><article><header><h1>Rivers</h1></header><p>{prose}</p>"
+        f"<div class='form-factor'><p>First {prose}</p></div><div class=search-results-explained><p>Second {prose}</p></div>"
+        f"<div class='site-footer'><p>Third {prose}</p></div></article></body>"
+    )
+    (text,) = main_texts([page], fit_pages([]))
+    assert text.startswith("Rivers The plan")
+    assert "Daily" not in text and "Home" not in text and "Third" not in text
+    assert "First" in text and "Second" in text
