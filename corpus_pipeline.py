@@ -15,8 +15,13 @@ from modmetrics.llm.queries import vocabulary
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with words, whose language the labelled documents teach; mixed texts stay."""
+    """Documents with words, whose language the labelled documents teach; mixed texts stay.
+
+    If no document has a label, all with a letter stay.
+    """
     model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     labelled = language.language_columns(docs, model, columns=[row])
     return labelled.where(F.col("lang_pred") != "und").select("row.*")
