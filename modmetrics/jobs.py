@@ -280,7 +280,7 @@ def named_partition_inventory(
     spark: SparkSession, root: str, start: dt.date | str | None = None, end: dt.date | str | None = None
 ) -> DataFrame:
     """The partitions that the catalogue lists after a refresh for every date from start to end."""
-    s, e = config.date_range(spark, start, end)
+    s, e = config.date_range(spark, start, end, default_days=4)  # one more than a sample covers
     wh = _new_database(spark)
     for d in config.days_between(s, e):
         refresh.daily_refresh(wh, _logs(spark, root), d)
