@@ -31,6 +31,7 @@ from modmetrics.plans import (
     promotion,
     refresh,
     reliability,
+    restatement,
     reviews,
     scores,
 )
@@ -250,6 +251,14 @@ def backfill_range(
     return refresh.backfill_range(_tables(spark, out_root), _logs(spark, root), s, e)
 
 
+def late_day_restatement(
+    spark: SparkSession, root: str, run_date: dt.date | str | None = None, out_root: str | None = None
+) -> DataFrame:
+    """Restate the stored fact days that the rows loaded on D change; one row per day restated."""
+    decisions, dequeued, _ = _inputs(spark, root)
+    return restatement.restate_late_days(_tables(spark, out_root), decisions, dequeued, config.run_date(spark, run_date))
+
+
 def fp_samples_run_sequence(
     spark: SparkSession, root: str, start: dt.date | str | None = None, end: dt.date | str | None = None
 ) -> DataFrame:

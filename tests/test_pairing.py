@@ -8,31 +8,15 @@ import random
 import numpy as np
 import pytest
 from comparison import rows_of_spark
+from made_up_logs import load, logs, review, trigger
 from pyspark.sql import functions as F
 
 from modmetrics import jobs
 from modmetrics.plans import facts, pairing, reliability
-from modmetrics.schemas import DECISIONS, DEQUEUED
 
 DAY = dt.date(2024, 3, 20)
 
 
-def load(d: dt.date) -> tuple[str, str, str]:
-    return f"{d.year}", f"{d.month:02d}", f"{d.day:02d}"
-
-
-def trigger(at: dt.datetime, ad="1", decision="premoderate", matches='["f|1|b|premoderate"]', loaded=None, site="pl"):
-    return (ad, site, "ad-filters", decision, "default", at.strftime("%Y-%m-%dT%H:%M:%SZ"), matches, *load(loaded or at.date()))
-
-
-def review(at: dt.datetime, ad=1, decision="accept", loaded=None, site="pl"):
-    return (ad, site, decision, at, *load(loaded or at.date()))
-
-
-def logs(spark, triggers, reviews):
-    return spark.createDataFrame(triggers, DECISIONS), spark.createDataFrame(reviews, DEQUEUED)
-
-
 def test_all_candidates_of_a_very_active_ad(spark):
     """Thousands of rows of one ad over two days, with equal seconds and repeated rows."""
     chance = random.Random(1)
