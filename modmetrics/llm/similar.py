@@ -17,8 +17,10 @@ gives small posting lists instead of all pairs:
    A block returns only links that connect something new;
 5. the links are joined to components.
 
-Blocks above a set size are divided into parts that meet in pairs, each pair in
-a task of its own, so no block has to fit one task.
+Blocks above a set size are divided into parts, so no block has to fit one task.
+Their sets first meet a few hubs of the block.  Sets that this joins into one group
+need not be compared with each other again: only sets outside the largest group go on
+to meet all parts of the block, each two parts in a task of their own.
 """
 
 from __future__ import annotations
@@ -240,23 +242,58 @@ def blocks_of(grams: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def in_parts(members: DataFrame, most: int) -> DataFrame:
-    """``of, block, parts, room`` of ``member, block`` rows: the rooms in which the members of a block meet.
+def hub_rooms(members: DataFrame, most: int, hubs: int = 32) -> DataFrame:
+    """``of, room`` for the blocks of more than ``most`` members: a first meeting that copies little.
 
-    A block of up to ``most`` members is one room.  A larger one is divided into
-    parts, and every two parts meet in a room of their own.
+    Such a block is divided into parts, and about ``hubs`` of its members visit all of
+    them: what links with a hub, directly or over others of its part, becomes one group.
+    A member of several such blocks goes to one of them, its hubs to all.
     """
-    parts = members.groupBy(F.col("block").alias("whole")).agg(F.ceil(F.count("*") / most).cast("int").alias("parts"))
+    sizes = members.groupBy(F.col("block").alias("whole")).agg(F.count("*").alias("n")).where(F.col("n") > most)
+    large = members.join(sizes, F.col("block") == F.col("whole")).withColumn("parts", F.ceil(F.col("n") / most).cast("int"))
+    homes = large.groupBy("member").agg(F.min_by("parts", "block").alias("parts"), F.min("block").alias("block"))
     part = F.pmod(F.xxhash64("member"), "parts").cast("int")
-    placed = members.join(parts, F.col("block") == F.col("whole")).withColumn("part", part)
-    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))
+    visits = large.where(F.pmod(F.xxhash64("member", F.lit("hub")), "n") < hubs).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     )
-    return placed.withColumn("other", F.explode(others)).select(
+    columns = [F.col("member").alias("of"), F.xxhash64("block", "part").alias("room")]
+    return homes.withColumn("part", part).select(*columns).union(visits.select(*columns)).distinct()
+
+
+def in_rooms(members: DataFrame, most: int, groups: DataFrame) -> DataFrame:
+    """``of, block, parts, room, settled`` of ``member, block`` rows: the rooms in which the members of a block meet.
+
+    A block of up to ``most`` members is one room.  In a larger one, members of its
+    largest group so far (``groups``: ``known, label``) are *settled* and need not meet
+    each other.  The others are divided into parts, which meet each other and each part
+    of the settled ones.  So a block of near copies is copied as often as it has parts
+    of others: hardly ever more than once.
+    """
+    labelled = members.join(groups, F.col("member") == F.col("known"), "left").select("member", "block", "label")
+    counts = labelled.groupBy(F.col("block").alias("whole"), F.col("label").alias("main")).agg(F.count("*").alias("n"))
+    largest = F.max(F.when(F.col("main").isNotNull(), F.struct("n", "main"))).alias("largest")
+    sizes = counts.groupBy("whole").agg(F.sum("n").alias("n"), largest)
+    held = F.coalesce("largest.n", F.lit(0))
+    placed = (
+        labelled.join(sizes, F.col("block") == F.col("whole"))
+        .withColumn("settled", F.coalesce(F.col("label") == F.col("largest.main"), F.lit(False)))
+        .withColumn("inner", F.ceil(held / most).cast("int"))
+        .withColumn("outer", F.ceil((F.col("n") - held) / most).cast("int"))
+        .withColumn("parts", F.when(F.col("n") <= most, 1).otherwise(F.col("inner") + F.col("outer")))
+    )
+    number = F.xxhash64("member")
+    part = F.when(F.col("n") <= most, 0).when(
+        F.col("settled"), F.col("outer") + F.pmod(number, F.greatest("inner", F.lit(1)))
+    ).otherwise(F.pmod(number, F.greatest("outer", F.lit(1))))
+    others = F.when(F.col("n") <= most, F.array(F.lit(0))).when(
+        F.col("settled"), F.slice(F.sequence(F.lit(0), "outer"), F.lit(1), F.col("outer"))
+    ).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")))
+    return placed.withColumn("part", part.cast("int")).withColumn("other", F.explode(others)).select(
         F.col("member").alias("of"),
         "block",
         "parts",
         F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other")).alias("room"),
+        "settled",
     )
 
 
@@ -297,10 +334,11 @@ def possible_groups(sizes: np.ndarray, profiles: list[bytes], percent: int) -> l
 
 
 def divided_blocks(rooms: DataFrame, percent: int) -> DataFrame:
-    """``member, block`` of the sets that may have a partner, from ``room, block, parts, member, size, profile``.
+    """``member, block`` of the sets that may have a partner, from ``room, block, parts, member, size, profile, settled``.
 
     Rows arrive sorted by room.  What holds together is a new block, named by its
     smallest member; a block in parts keeps its name, as its rooms know only parts.
+    Settled sets alone have nothing left to find.
     """
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -309,8 +347,10 @@ def divided_blocks(rooms: DataFrame, percent: int) -> DataFrame:
 
         def solved() -> None:
             if len(held) > 1:
-                blocks, parts, members, sizes, profiles = zip(*held, strict=True)
+                blocks, parts, members, sizes, profiles, settled = zip(*held, strict=True)
                 for group in possible_groups(np.array(sizes, np.int64), profiles, percent):
+                    if all(settled[i] for i in group):
+                        continue
                     name = min(members[i] for i in group) if parts[0] == 1 else blocks[0]
                     found.extend((members[i], name) for i in group)
 
@@ -436,7 +476,7 @@ def new_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def block_links(members: DataFrame, n: int, percent: int) -> DataFrame:
-    """``src, dst`` links inside each block of ``block, id, text`` rows, which arrive sorted by block."""
+    """``src, dst`` links inside each room of ``room, id, text`` rows, which arrive sorted by room."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -470,6 +510,23 @@ def block_links(members: DataFrame, n: int, percent: int) -> DataFrame:
     return members.mapInArrow(join, f"src {id_type}, dst {id_type}")
 
 
+def links_in_rooms(docs: DataFrame, classes: DataFrame, rooms: DataFrame, n: int, percent: int) -> DataFrame:
+    """``src, dst`` links between the classes that meet in the rooms (``of, room``).
+
+    Only documents that stand for such a class are shuffled (a Bloom filter of fixed size finds them).
+    """
+    wanted = checkpointed(classes.join(rooms, F.col("member") == F.col("of")).select(F.col("least").alias("wanted"), "room"))
+    ids = repeat_filter(wanted.select(F.col("wanted").alias("digest")), FILTER_BITS, least=1)
+    _, candidates = split_by_filter(docs.withColumn("digest", F.col("id")), ids, FILTER_BITS)
+    meeting = (
+        candidates.join(wanted, F.col("id") == F.col("wanted"))
+        .select("room", "id", "text")
+        .repartition("room")
+        .sortWithinPartitions("room")
+    )
+    return block_links(meeting, n, percent)
+
+
 def similar_groups(
     docs: DataFrame,
     n: int = 5,
@@ -496,27 +553,24 @@ def similar_groups(
         summaries.where("size > 0").groupBy("digest", "size").agg(F.min("id").alias("least"), F.first("profile").alias("profile"))
     )
     member = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long")
+    classes = classes.withColumn("member", member)
+    id_type = docs.schema["id"].dataType.simpleString()
+    first = docs.sparkSession.createDataFrame([], f"src {id_type}, dst {id_type}")
+    groups = docs.sparkSession.createDataFrame([], f"known long, label {id_type}")
+    hubs = checkpointed(hub_rooms(homes, block_sets))
+    if not hubs.isEmpty():
+        first = checkpointed(links_in_rooms(docs, classes, hubs, n, percent))
+        joined = connected_components(first)
+        groups = checkpointed(classes.join(joined, F.col("least") == F.col("node")).select(F.col("member").alias("known"), "label"))
     rooms = (
-        classes.join(in_parts(homes, block_sets), member == F.col("of"))
-        .select("room", "block", "parts", F.col("of").alias("member"), "size", "profile")
+        classes.join(in_rooms(homes, block_sets, groups), F.col("member") == F.col("of"))
+        .select("room", "block", "parts", "member", "size", "profile", "settled")
         .repartition("room")
         .sortWithinPartitions("room")
     )
     homes = checkpointed(divided_blocks(rooms, percent))
-    wanted = classes.join(in_parts(homes, block_sets), member == F.col("of")).select(
-        F.col("least").alias("wanted"), F.col("room").alias("block")
-    )
-    wanted = checkpointed(wanted)
-    # Only documents that are in some block are shuffled (a Bloom filter of fixed size finds them).
-    ids = repeat_filter(wanted.select(F.col("wanted").alias("digest")), FILTER_BITS, least=1)
-    _, candidates = split_by_filter(docs.withColumn("digest", F.col("id")), ids, FILTER_BITS)
-    blocks = (
-        candidates.join(wanted, F.col("id") == F.col("wanted"))
-        .select("block", "id", "text")
-        .repartition("block")
-        .sortWithinPartitions("block")
-    )
-    labels = connected_components(block_links(blocks, n, percent))
+    links = links_in_rooms(docs, classes, in_rooms(homes, block_sets, groups), n, percent)
+    labels = connected_components(links.union(first))
     named = checkpointed(
         classes.join(labels, F.col("least") == F.col("node"), "left").select(
             F.col("digest").alias("of"), F.coalesce("label", "least").alias("component_id")

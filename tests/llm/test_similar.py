@@ -4,8 +4,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from modmetrics.llm.similar import drop_near_copies, possible_groups, profile_of, similar_groups
+from modmetrics.llm.similar import drop_near_copies, hub_rooms, in_rooms, possible_groups, profile_of, similar_groups
 
 
 def sets_of(rows, n):
@@ -63,6 +64,53 @@ def test_divided_blocks_lose_no_link(spark):
     assert got == brute_force(docs.collect(), 4, 85)
 
 
+def large_group(spark, copies=3000):
+    """Made-up near copies of one text, all different, some of them further away; and unrelated texts that share a passage."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(120)]
+    rows = []
+    for key in range(copies):
+        text = list(words)
+        for _ in range(rng.choice((1, 1, 2, 3, 5))):
+            text[rng.randrange(len(text))] = f"x{rng.randrange(10**9)}"
+        rows.append((key, " ".join(text)))
+    rows += [(copies + key, " ".join([*words[:30], *(f"y{rng.randrange(10**9)}" for _ in range(90))])) for key in range(200)]
+    return spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+
+
+def test_large_group_of_different_copies(spark):
+    docs = large_group(spark)
+    sets = sets_of(docs.collect(), 4)
+    common = {gram for _, grams in sets for gram in grams if all(len(word) < 5 for word in gram)}  # others are in one text only
+    places = {gram: i for i, gram in enumerate(common)}
+    held = np.zeros((len(sets), len(common)), np.float32)
+    for i, (_, grams) in enumerate(sets):
+        held[i, [places[g] for g in grams if g in places]] = 1
+    shared = held @ held.T
+    size = np.array([len(grams) for _, grams in sets])
+    linked = 100 * shared >= 85 * (size[:, None] + size[None, :] - shared)
+    label = np.array([key for key, _ in sets])
+    while True:
+        least = np.where(linked, label[None, :], label[:, None]).min(1)
+        if (least == label).all():
+            break
+        label = least
+    want = sorted((key, len(grams), int(top)) for (key, grams), top in zip(sets, label, strict=True))
+    assert len(set(label.tolist())) > 200
+    assert sorted(map(tuple, similar_groups(docs, 4, 85, block_sets=100).collect())) == want
+
+
+def test_copying_grows_with_the_group_not_its_square(spark):
+    for count in (1000, 4000):
+        members = spark.range(count).select(F.col("id").alias("member"), F.lit(0).cast("long").alias("block"))
+        groups = spark.range(20, count).select(F.col("id").alias("known"), F.lit(20).alias("label"))
+        assert count <= hub_rooms(members, 100).count() <= 1.7 * count
+        rooms = in_rooms(members, 100, groups)
+        assert rooms.where("settled").count() == count - 20
+        assert rooms.where("not settled").count() == 20 * -(-(count - 20) // 100)
+        assert in_rooms(members, 100, groups.union(spark.range(20).selectExpr("id", "20"))).count() == 0
+
+
 def test_profiles_keep_linked_sets_together():
     rng = np.random.default_rng(3)
     sets = []
