@@ -36,6 +36,12 @@ def test_hit_facts_plan(logs):
     assert "_asof_bucket" in plan
 
 
+def test_time_texts_are_read_once(logs):
+    dec, deq, _ = logs
+    plan = _plan(facts.hit_facts(dec, deq, SAMPLE_RUN_DATE))
+    assert "trigger_utc" in plan and "received#" not in plan
+
+
 def test_scan_reads_only_needed_columns(logs):
     _, _, ver = logs
     plan = _plan(scores.direct_hits(ver, SAMPLE_RUN_DATE))
