@@ -46,6 +46,17 @@ def test_all_candidates_of_a_very_active_ad(spark):
         assert r.minutes == (r.review_utc - r.trigger_utc).total_seconds() // 60
 
 
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    """Few rows that make many pairs are still dealt to many tasks, and texts are parsed before rows meet."""
+    monkeypatch.setattr(pairing, "PAIRS_PER_TASK", 100)
+    start = dt.datetime(2024, 3, 20, 6)
+    triggers = [trigger(start + dt.timedelta(minutes=i)) for i in range(300)]
+    decisions, dequeued = logs(spark, triggers, [review(start + dt.timedelta(hours=6, minutes=i)) for i in range(20)])
+    got = pairing.trigger_candidates(decisions, dequeued, [DAY])
+    assert got.count() == 6000
+    assert got.rdd.getNumPartitions() == 60
+
+
 def test_the_nearest_candidate_is_the_paired_trigger(spark, sf001):
     candidates = jobs.review_trigger_candidates_bounded(spark, sf001, start="2024-03-31", end="2024-03-31").where("nearness = 1")
     columns = ["ad_id", "site_code", "review_utc", "moderator_decision", "trigger_utc", "filter_decision", "filters"]
