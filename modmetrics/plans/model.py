@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modmetrics.config import REVIEW_DECISIONS, as_date
+from modmetrics.config import REVIEW_DECISIONS, as_date, stored
 from modmetrics.functions.tokens import token_field
 
 EVENT = ["ad_id", "site_code", "moderator_decision_timestamp"]
@@ -52,7 +52,7 @@ def review_events(facts: DataFrame) -> DataFrame:
 def moderator_reject_model(facts: DataFrame, run_date, num_features: int = 1 << 12, smoothing: float = 1.0) -> DataFrame:
     """Train on review events of dates before D, score the events of D with ``p_reject``."""
     d = as_date(run_date)
-    events = review_events(facts)
+    events = stored(review_events(facts), "events")  # training and scoring both read them
     day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features, binary=True)
     train = hasher.transform(events.where(day < F.lit(d)))

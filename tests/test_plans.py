@@ -64,3 +64,8 @@ def test_scores_aggregate_before_the_join(logs):
 def test_cooccurrence_has_one_shuffle(spark, sf0001):
     plan = _plan(jobs.filter_cooccurrence_pairs(spark, sf0001))
     assert "monotonically_increasing_id" not in plan
+
+
+def test_reject_model_pairs_reviews_once(spark, sf0001):
+    """Training and scoring read stored examples instead of pairing all reviews again."""
+    assert "_asof_bucket" not in _plan(jobs.moderator_reject_model(spark, sf0001))
