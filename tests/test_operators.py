@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from modmetrics.operators import asof_join, top_n_per_group
+from modmetrics.operators import asof, asof_join, top_n_per_group
 from pyspark.sql import functions as F
 
 BASE = dt.datetime(2024, 3, 31, 0, 0, 0)
@@ -59,6 +59,35 @@ def test_asof_join_matches_brute_force(spark, seed, direction, strict, bucket):
     assert sorted(rows, key=str) == _brute(left, right, direction, strict)
 
 
+@pytest.mark.parametrize("direction", ["backward", "forward"])
+@pytest.mark.parametrize("strict", [True, False])
+@pytest.mark.parametrize("crowded", [0, 60])
+def test_asof_join_of_crowded_keys(spark, monkeypatch, direction, strict, crowded):
+    """All keys, or only the fullest ones, are sorted in time buckets; two kinds of right rows are found in one pass."""
+    monkeypatch.setattr(asof, "CROWDED_ROWS", crowded)
+    left, right = _rows(4, 60, 80)
+    left, right = left + [("hot", t, 100 + i) for _, t, i in left], right + [("hot", t, tag, 100 + j) for _, t, tag, j in right]
+    ldf = spark.createDataFrame(left, "k string, lt timestamp_ntz, li int")
+    rdf = spark.createDataFrame(right, "k string, rt timestamp_ntz, tag string, rj int")
+    options = {"right_order": ["tag", "rj"], "strict": strict, "direction": direction, "bucket_seconds": 60}
+    got = asof_join(ldf, rdf, ["k"], "lt", "rt", **options)
+    assert sorted(map(tuple, got.select("k", "lt", "li", "rt", "tag", "rj").collect()), key=str) == _brute(left, right, direction, strict)
+    kinds = rdf.withColumns({"even": F.col("rj") % 2 == 0, "third": F.col("rj") % 3 == 0})
+    both = asof_join(ldf, kinds, ["k"], "lt", "rt", **options, among={"of_even": "even", "of_third": "third"}).collect()
+    for name, n in (("of_even", 2), ("of_third", 3)):
+        rows = [(r.k, r.lt, r.li, r[name].rt, r[name].tag, r[name].rj) for r in both if r[name]]
+        assert sorted(rows, key=str) == _brute(left, [r for r in right if r[3] % n == 0], direction, strict)
+
+
+def test_asof_join_deals_rows_out_once(spark):
+    left, right = _rows(5, 60, 80)
+    ldf = spark.createDataFrame(left, "k string, lt timestamp_ntz, li int")
+    got = asof_join(ldf, spark.createDataFrame(right, "k string, rt timestamp_ntz, tag string, rj int"), ["k"], "lt", "rt")
+    got.collect()
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Window [") == 1 and "SortAggregate" not in plan and "SortMergeJoin" not in plan
+
+
 def test_top_n_per_group_keeps_repeats_and_plans_a_group_limit(spark):
     rows = [("g", 5)] * 3 + [("g", 4), ("g", 3), ("g", 2), ("h", 1)]
     df = spark.createDataFrame(rows, "g string, v int")

@@ -32,7 +32,7 @@ def test_hit_facts_plan(logs):
     assert "decisions.parquet" not in plan and "dequeued.parquet" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    # The running window is keyed by ad and time bucket, never by ad alone.
+    # The running window of a crowded ad is keyed by ad and time bucket, never by ad alone.
     assert "_asof_bucket" in plan
 
 
@@ -42,6 +42,14 @@ def test_time_texts_are_read_once(logs):
     assert "trigger_utc" in plan and "received#" not in plan
 
 
+def test_late_rows_are_paired_in_the_same_pass(spark, sf0001):
+    """Published and complete pairs come from one window over the rows, not from a join of two pairings."""
+    report = jobs.late_fact_reconciliation(spark, sf0001)
+    assert report.collect()
+    plan = _plan(report).split("== Initial Plan ==")[0]
+    assert plan.count("Window [") == 1 and "SortMergeJoin" not in plan
+
+
 def test_scan_reads_only_needed_columns(logs):
     _, _, ver = logs
     plan = _plan(scores.direct_hits(ver, SAMPLE_RUN_DATE))
