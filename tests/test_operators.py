@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from modmetrics.operators import asof, asof_join, top_n_per_group
+from modmetrics.operators import asof, asof_join, explode_tokens, top_n_per_group
 from pyspark.sql import functions as F
 
 BASE = dt.datetime(2024, 3, 31, 0, 0, 0)
@@ -88,6 +88,12 @@ def test_asof_join_deals_rows_out_once(spark):
     assert plan.count("Window [") == 1 and "SortAggregate" not in plan and "SortMergeJoin" not in plan
 
 
+def test_explode_tokens_keeps_null_elements_only(spark):
+    rows = [(1, None), (2, []), (3, [None]), (4, ["a|1", None])]
+    got = explode_tokens(spark.createDataFrame(rows, "i int, tokens array<string>"), "tokens", ["i"])
+    assert sorted(((r.i, r.filter_id, r.filter_version) for r in got.collect()), key=str) == [(3, None, None), (4, "a", "1"), (4, None, None)]
+
+
 def test_top_n_per_group_keeps_repeats_and_plans_a_group_limit(spark):
     rows = [("g", 5)] * 3 + [("g", 4), ("g", 3), ("g", 2), ("h", 1)]
     df = spark.createDataFrame(rows, "g string, v int")

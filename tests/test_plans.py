@@ -42,6 +42,14 @@ def test_time_texts_are_read_once(logs):
     assert "trigger_utc" in plan and "received#" not in plan
 
 
+def test_token_arrays_are_parsed_once(logs):
+    """Once where they are unnested: no filter parses them before."""
+    dec, deq, _ = logs
+    plan = facts.hit_facts(dec, deq, SAMPLE_RUN_DATE)._jdf.queryExecution().optimizedPlan().toString()
+    parsing = [line for line in plan.splitlines() if "from_json" in line]
+    assert parsing and all("Project" in line and line.count("from_json") == 1 for line in parsing)
+
+
 def test_late_rows_are_paired_in_the_same_pass(spark, sf0001):
     """Published and complete pairs come from one window over the rows, not from a join of two pairings."""
     report = jobs.late_fact_reconciliation(spark, sf0001)
